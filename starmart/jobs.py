@@ -499,3 +499,43 @@ def approx_monthly_order_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A warehouse with the standard dimensions whose fact is fed by the order-line stream."""
+    from starmart.streaming.ingest import ingest_sales_lines, line_file_stream
+
+    root = warehouse_location(spark, source_dir, "stream")
+    with _lock(root):
+        sources = read_sources(spark, source_dir)
+        dims = tuple(p for p in PROCESSES if p != PROCESS_FACT)
+        run_load(spark, sources, root, STANDARD_LOAD_TS, STANDARD_CALENDAR, processes=dims)
+        wh = Warehouse(spark, root)
+        stream = line_file_stream(spark, source_dir, "order_line.parquet", files_per_batch=1)
+        query = ingest_sales_lines(spark, stream, sources, wh, f"{root}/_checkpoints/order_line", STANDARD_LOAD_TS)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return wh
+
+
+def streaming_sales_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact built by streaming the order lines through micro-batch upserts."""
+    wh = _stream_warehouse(spark, source_dir)
+    return wh.fact().select("line_id", "order_id", "quantity", "unit_price", "net_revenue", "margin")
+
+
+def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and distinct orders maintained as order lines stream in."""
+    from starmart.streaming.ingest import read_monthly
+
+    return read_monthly(_stream_warehouse(spark, source_dir))
+
+
+def kpi_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All ten KPI reports from one scan of the standard warehouse, stored; one summary row per report."""
+    from starmart.plans.suite import run_report_suite
+
+    wh = standard_warehouse(spark, source_dir)
+    return run_report_suite(spark, _star(wh), f"{wh.root}/reports")

@@ -229,14 +229,28 @@ def extract_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> Dat
     return _pair_columns(changed_since(pairs, "changed_at", mark)).select(*_LINE_COLS)
 
 
+def pair_latest_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line's latest row with its order's latest header and its product's latest cost.
+
+    Both change logs are reduced to their latest rows first (a map-side
+    combined aggregate), so only one pair per line is formed. The pair is
+    stamped with the later of the line and header stamps.
+    """
+    lines = latest_per_key(lines, "line_id").withColumnRenamed("modified_at", "line_modified_at")
+    heads = _header_cols(latest_per_key(headers, "order_id"))
+    costs = latest_per_key(products, "product_id").select("product_id", "standard_cost")
+    pairs = lines.join(heads, "order_id", "inner").join(costs, "product_id", "inner")
+    pairs = pairs.withColumn("changed_at", latest_stamp("line_modified_at", "header_modified_at"))
+    return _pair_columns(pairs)
+
+
 def latest_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> DataFrame:
     """Each changed line's latest row with its order's latest header: the fact load's batch.
 
     Of all pairs of a line stamped after the mark, the one made of the latest
     line row and the latest header row is always among them, so the batch
-    reduces each table to its latest rows first (a map-side combined
-    aggregate) and pairs only those. For an incremental mark the reduction
-    runs only over orders touched by a line or header change.
+    pairs latest rows only (``pair_latest_lines``). For an incremental mark
+    the reduction runs only over orders touched by a line or header change.
     """
     lines = sources["order_line"]
     headers = sources["order_header"]
@@ -244,8 +258,4 @@ def latest_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> Data
         orders = changed_keys([(lines, "modified_at", "order_id"), (headers, "modified_at", "order_id")], mark)
         lines = lines.join(orders, lines["order_id"] == orders["_key"], "left_semi")
         headers = headers.join(orders, headers["order_id"] == orders["_key"], "left_semi")
-    lines = latest_per_key(lines, "line_id").withColumnRenamed("modified_at", "line_modified_at")
-    headers = _header_cols(latest_per_key(headers, "order_id"))
-    pairs = lines.join(headers, "order_id", "inner").join(_product_costs(sources), "product_id", "inner")
-    pairs = pairs.withColumn("changed_at", latest_stamp("line_modified_at", "header_modified_at"))
-    return _pair_columns(changed_since(pairs, "changed_at", mark))
+    return changed_since(pair_latest_lines(lines, headers, sources["product"]), "changed_at", mark)

@@ -73,6 +73,7 @@ class ProcessResult:
     mark: datetime | None = None
     skipped: bool = False
     message: str | None = None
+    months: list = field(default_factory=list)
 
 
 @dataclass
@@ -315,6 +316,7 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     max_sk = max(start_after, staged.agg(F.max("sale_sk")).first()[0] or 0)
     result = _publish(ctx, PROCESS_FACT, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0),
                       _advance(mark, batch_max), max_sk, table_run=fact_run, on_publish=on_publish)
+    result.months = months
     remove_own_output(spark, staged_path)
     return result
 
