@@ -27,7 +27,7 @@ from starmart.functions.stamps import ntz
 from starmart.operators.incremental import latest_per_key
 from starmart.operators.keys import bounded_broadcast, reject_reason, resolve_keys
 from starmart.operators.merge import change_counts, insert_missing, scd2_merge, upsert
-from starmart.operators.quality import QualityError, check_columns, check_foreign_key, duplicate_keys
+from starmart.operators.quality import QualityError, check_columns, duplicate_keys
 from starmart.plans.extract import (
     extract_customer, extract_product, extract_promotion, extract_salesperson, extract_territory,
     latest_sales_lines,
@@ -94,15 +94,34 @@ class _Ctx:
     newer_only: bool = False
 
 
-def _write_version(ctx: _Ctx, process: str, table: str, merged: DataFrame) -> tuple[DataFrame, int, int]:
-    """Write a merge result as an unpublished version; return it read back with its counts."""
+@dataclass
+class _Written:
+    table: DataFrame
+    inserted: int
+    updated: int
+    max_sk: int
+    max_new_stamp: datetime | None
+
+
+def _write_version(ctx: _Ctx, process: str, table: str, merged: DataFrame) -> _Written:
+    """Write a merge result as an unpublished version and read it back.
+
+    Counts, the greatest surrogate key and the latest stamp of new rows are
+    gathered by an observation while the rows are written, so no extra pass
+    over the merge is needed.
+    """
+    sk = DIMENSION_KEYS[table][1]
+    extra = [F.max(sk).alias("max_sk")]
+    if "changed_at" in merged.columns:
+        extra.append(F.max(F.when(F.col("_change") == "new", F.col("changed_at"))).alias("max_new_stamp"))
     obs = Observation(f"{table}-{ctx.run_id}")
-    counted = merged.observe(obs, *change_counts(merged))
+    counted = merged.observe(obs, *change_counts(merged), *extra)
     path = ctx.wh.table_path(table, ctx.run_id)
     counted.drop("_change").select(*warehouse_schema(table).fieldNames()).write.mode("errorifexists").parquet(path)
-    metrics = obs.get
+    m = obs.get
     written = ctx.spark.read.schema(warehouse_schema(table)).parquet(path)
-    return written, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
+    return _Written(written, int(m.get("inserted") or 0), int(m.get("updated") or 0), int(m.get("max_sk") or 0),
+                    m.get("max_new_stamp"))
 
 
 def _check_dimension(table: str, written: DataFrame) -> None:
@@ -132,7 +151,7 @@ def _publish(ctx: _Ctx, process: str, inserted: int, updated: int, mark: datetim
     if on_publish is not None:
         on_publish(process)
     ctx.wh.append_control(
-        process, last_run_at=ctx.load_ts, mark=mark,
+        process, state=ctx.state, last_run_at=ctx.load_ts, mark=mark,
         rows_inserted=int(prev["rows_inserted"] or 0) + inserted,
         rows_updated=int(prev["rows_updated"] or 0) + updated,
         status=STATUS_OK, message=None, run_id=ctx.run_id,
@@ -151,11 +170,14 @@ def load_calendar(ctx: _Ctx, on_publish=None) -> ProcessResult:
     start, end = ctx.calendar
     target = ctx.wh.read("dim_date", ctx.state)
     merged = insert_missing(target, calendar_days(ctx.spark, start, end), "full_date")
-    written, inserted, _ = _write_version(ctx, PROCESS_CALENDAR, "dim_date", merged)
-    if duplicate_keys(written, ["full_date"]).limit(1).count() or duplicate_keys(written, ["date_sk"]).limit(1).count():
-        raise QualityError("dim_date: repeated day")
+    w = _write_version(ctx, PROCESS_CALENDAR, "dim_date", merged)
     prev = ctx.state[PROCESS_CALENDAR]
-    return _publish(ctx, PROCESS_CALENDAR, inserted, 0, prev["mark"] or FLOOR_MARK, 0, on_publish=on_publish)
+    if w.inserted == 0:
+        return _publish(ctx, PROCESS_CALENDAR, 0, 0, prev["mark"] or FLOOR_MARK, 0, table_run=prev["table_run"],
+                        on_publish=on_publish)
+    if duplicate_keys(w.table, ["full_date"]).limit(1).count() or duplicate_keys(w.table, ["date_sk"]).limit(1).count():
+        raise QualityError("dim_date: repeated day")
+    return _publish(ctx, PROCESS_CALENDAR, w.inserted, 0, prev["mark"] or FLOOR_MARK, 0, on_publish=on_publish)
 
 
 def _scd1(ctx: _Ctx, process: str, table: str, batch: DataFrame, update_cols: list[str],
@@ -166,11 +188,18 @@ def _scd1(ctx: _Ctx, process: str, table: str, batch: DataFrame, update_cols: li
     batch_max = latest.agg(F.max("modified_at")).first()[0]
     target = ctx.wh.read(table, ctx.state)
     merged = upsert(target, latest.drop("modified_at"), nk, sk, update_cols, _max_sk(prev))
-    written, inserted, updated = _write_version(ctx, process, table, merged)
-    _check_dimension(table, written)
-    max_sk = written.agg(F.max(sk)).first()[0] or 0
-    return _publish(ctx, process, inserted, updated, _advance(prev["mark"], batch_max), max_sk,
-                    on_publish=on_publish)
+    return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
+
+
+def _finish_dimension(ctx: _Ctx, process: str, table: str, merged: DataFrame, batch_max, on_publish):
+    """Write, check and publish a dimension version; an unchanged table keeps its published version."""
+    prev = ctx.state[process]
+    w = _write_version(ctx, process, table, merged)
+    mark = _advance(prev["mark"], batch_max if batch_max is not None else w.max_new_stamp)
+    if w.inserted == 0 and w.updated == 0:
+        return _publish(ctx, process, 0, 0, mark, _max_sk(prev), table_run=prev["table_run"], on_publish=on_publish)
+    _check_dimension(table, w.table)
+    return _publish(ctx, process, w.inserted, w.updated, mark, max(w.max_sk, _max_sk(prev)), on_publish=on_publish)
 
 
 def load_territory(ctx: _Ctx, on_publish=None) -> ProcessResult:
@@ -190,14 +219,9 @@ def _scd2(ctx: _Ctx, process: str, table: str, batch: DataFrame, order: list[str
           on_publish=None) -> ProcessResult:
     nk, sk = DIMENSION_KEYS[table]
     prev = ctx.state[process]
-    batch_max = batch.agg(F.max("changed_at")).first()[0]
     target = ctx.wh.read(table, ctx.state)
     merged = scd2_merge(target, batch, nk, sk, order, ctx.load_ts.date(), valid_from, _max_sk(prev))
-    written, inserted, updated = _write_version(ctx, process, table, merged)
-    _check_dimension(table, written)
-    max_sk = written.agg(F.max(sk)).first()[0] or 0
-    return _publish(ctx, process, inserted, updated, _advance(prev["mark"], batch_max), max_sk,
-                    on_publish=on_publish)
+    return _finish_dimension(ctx, process, table, merged, None, on_publish)
 
 
 def load_product(ctx: _Ctx, on_publish=None) -> ProcessResult:
@@ -286,8 +310,9 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
             & (F.col("_stored_line_mod").isNull() | (F.col("line_modified_at") > F.col("_stored_line_mod"))))
         probe = probe.where(newer)
     probe = probe.withColumn("order_month", F.coalesce("_stored_month", F.trunc("order_date", "month")))
-    months = [r[0] for r in probe.select("order_month").distinct().collect()]
-    batch_max = probe.agg(F.max("changed_at")).first()[0]
+    touched = probe.groupBy("order_month").agg(F.max("changed_at").alias("_max")).collect()
+    months = [r["order_month"] for r in touched]
+    batch_max = max((r["_max"] for r in touched if r["_max"] is not None), default=None)
     if not months:
         return _publish(ctx, PROCESS_FACT, 0, 0, _advance(mark, batch_max), _max_sk(prev),
                         table_run=fact_run, on_publish=on_publish)
@@ -303,7 +328,7 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
 
     staged_path = f"{stage_root}/months"
     obs = Observation(f"fact-{ctx.run_id}")
-    merged = merged.observe(obs, *change_counts(merged))
+    merged = merged.observe(obs, *change_counts(merged), F.max("sale_sk").alias("max_sk"))
     bucket = F.pmod(F.xxhash64("line_id"), F.lit(FACT_FILES_PER_MONTH))
     merged.drop("_change").select(*warehouse_schema("fact_sales").fieldNames()) \
         .repartition("order_month", bucket).sortWithinPartitions("order_month", "date_sk", "line_id") \
@@ -313,7 +338,7 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     _check_fact(staged, dims)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("order_month").parquet(wh.table_path("fact_sales", fact_run))
-    max_sk = max(start_after, staged.agg(F.max("sale_sk")).first()[0] or 0)
+    max_sk = max(start_after, int(metrics.get("max_sk") or 0))
     result = _publish(ctx, PROCESS_FACT, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0),
                       _advance(mark, batch_max), max_sk, table_run=fact_run, on_publish=on_publish)
     result.months = months
@@ -335,10 +360,15 @@ def _check_fact(staged: DataFrame, dims: Mapping[str, DataFrame]) -> None:
     refs = [("date_sk", "dim_date"), ("product_sk", "dim_product"), ("customer_sk", "dim_customer"),
             ("salesperson_sk", "dim_salesperson"), ("territory_sk", "dim_territory"),
             ("promotion_sk", "dim_promotion")]
+    probe = staged.select(*[c for c, _t in refs])
+    for column, table in refs:
+        probe = probe.join(dims[table].select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
+    orphans = probe.agg(*[
+        F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias(column) for column, _t in refs
+    ]).first()
     for column, table in refs:
-        orphans = check_foreign_key(staged, column, dims[table], column, column).first()
-        if orphans["orphan_rows"]:
-            problems.append(f"{column} without a {table} row x{orphans['orphan_rows']}")
+        if orphans[column]:
+            problems.append(f"{column} without a {table} row x{orphans[column]}")
     if problems:
         raise QualityError("fact_sales: " + "; ".join(problems))
 
@@ -383,7 +413,7 @@ def incremental_warehouse_load(spark: SparkSession, sources: Mapping[str, DataFr
         except Exception as error:
             message = f"{type(error).__name__}: {error}"[:4000]
             wh.append_control(
-                process, last_run_at=load_ts, mark=row["mark"], rows_inserted=row["rows_inserted"],
+                process, state=state, last_run_at=load_ts, mark=row["mark"], rows_inserted=row["rows_inserted"],
                 rows_updated=row["rows_updated"], status=STATUS_FAILED, message=message,
                 run_id=report.run_id, table_run=row["table_run"], max_sk=row["max_sk"],
             )

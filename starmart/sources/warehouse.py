@@ -126,8 +126,12 @@ class Warehouse:
         """Latest control row per process, as a small dict on the driver."""
         return {r["process"]: r.asDict() for r in self.control_state().collect()}
 
-    def append_control(self, process: str, **values) -> None:
-        seq = self.control().agg(F.max("seq")).first()[0]
+    def append_control(self, process: str, state: dict[str, dict] | None = None, **values) -> None:
+        """Append one control row; ``state`` (the latest rows) saves re-reading the table."""
+        if state:
+            seq = max(int(r["seq"] or 0) for r in state.values())
+        else:
+            seq = self.control().agg(F.max("seq")).first()[0]
         row = {"process": process, "seq": (seq or 0) + 1, **values}
         schema = warehouse_schema("load_control")
         self.spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema) \
