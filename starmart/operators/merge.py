@@ -82,7 +82,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, key: str, sk: str, order: li
     versions = versions.withColumn("valid_from", valid_from) \
         .withColumn("valid_to", F.when(F.col("_top"), F.lit(None).cast("date")).otherwise(load_day)) \
         .withColumn("is_current", F.col("_top"))
-    versions = assign_keys(versions, sk, key, order, start_after)
+    versions = assign_keys(versions, sk, key, [key] + order, start_after)
     versions = versions.select(
         *[versions[c].cast(target.schema[c].dataType).alias(c) if c in versions.columns
           else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns],
