@@ -301,9 +301,12 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
 
     fact_run = prev["table_run"]
     fact = wh.read("fact_sales", ctx.state)
+    # Stored lines matching the batch: a semi join keeps the fact side to its hits, so an
+    # incremental batch never shuffles the whole fact; the hits are then joined back.
     stored = fact.select("line_id", F.col("order_month").alias("_stored_month"),
                          F.col("line_modified_at").alias("_stored_line_mod"))
-    probe = accepted.join(stored, "line_id", "left")
+    hits = stored.join(accepted.select("line_id"), "line_id", "left_semi")
+    probe = accepted.join(hits, "line_id", "left")
     if ctx.newer_only:
         newer = F.col("_stored_month").isNull() | (
             F.col("line_modified_at").isNotNull()
