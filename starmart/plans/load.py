@@ -27,13 +27,13 @@ from starmart.functions.stamps import ntz
 from starmart.operators.incremental import latest_per_key
 from starmart.operators.keys import bounded_broadcast, reject_reason, resolve_keys
 from starmart.operators.merge import change_counts, insert_missing, scd2_merge, upsert
-from starmart.operators.quality import QualityError, check_columns, duplicate_keys
+from starmart.operators.quality import QualityError
 from starmart.plans.extract import (
     extract_customer, extract_product, extract_promotion, extract_salesperson, extract_territory,
     latest_sales_lines,
 )
 from starmart.plans.measures import allocate_header_amounts, line_measures
-from starmart.schemas import DIMENSION_KEYS, WAREHOUSE_SCHEMAS, warehouse_schema
+from starmart.schemas import COLUMN_RULES, DIMENSION_KEYS, WAREHOUSE_SCHEMAS, warehouse_schema
 from starmart.sources.warehouse import Warehouse, new_run_id, remove_own_output
 
 # Attributes of each type 2 dimension, in the order that ranks a key's versions
@@ -125,20 +125,31 @@ def _write_version(ctx: _Ctx, process: str, table: str, merged: DataFrame) -> _W
 
 
 def _check_dimension(table: str, written: DataFrame) -> None:
-    """Refuse a dimension version that breaks a column rule or a key rule."""
-    violations = check_columns(written, table).collect()
-    if violations:
-        detail = ", ".join(f"{r['column_name']} {r['rule']} x{r['violations']}" for r in violations)
-        raise QualityError(f"{table}: {detail}")
+    """Refuse a dimension version that breaks a column rule or a key rule.
+
+    Column rules, one current row per natural key and unique positive
+    surrogate keys are all counted in one aggregate pass: a key is repeated
+    exactly when its row count exceeds its distinct count.
+    """
     nk, sk = DIMENSION_KEYS[table]
-    current = written.where(F.col("is_current")) if "is_current" in written.columns else written
-    problems = []
-    if duplicate_keys(current, [nk]).limit(1).count():
-        problems.append(f"more than one current row per {nk}")
-    if duplicate_keys(written, [sk]).limit(1).count() or written.where(F.col(sk).isNull() | (F.col(sk) <= 0)).limit(1).count():
-        problems.append(f"{sk} not unique and positive")
+    rules = [(c, limit, required) for c, limit, required in COLUMN_RULES.get(table, ())]
+    current = F.col("is_current") if "is_current" in written.columns else F.lit(True)
+    checks = []
+    for column, limit, required in rules:
+        if required:
+            checks.append((f"{column} null", F.count_if(F.col(column).isNull())))
+        if limit is not None:
+            checks.append((f"{column} too_long", F.count_if(F.char_length(F.col(column)) > limit)))
+    checks += [
+        (f"more than one current row per {nk}",
+         F.count_if(current) - F.count_distinct(F.when(current, F.col(nk)))),
+        (f"{sk} repeated", F.count(F.lit(1)) - F.count_distinct(sk)),
+        (f"{sk} missing or not positive", F.count_if(F.col(sk).isNull() | (F.col(sk) <= 0))),
+    ]
+    counts = written.agg(*[expr.alias(f"_c{i}") for i, (_label, expr) in enumerate(checks)]).first()
+    problems = [f"{label} x{counts[f'_c{i}']}" for i, (label, _e) in enumerate(checks) if counts[f"_c{i}"]]
     if problems:
-        raise QualityError(f"{table}: " + "; ".join(problems))
+        raise QualityError(f"{table}: " + ", ".join(problems))
 
 
 def _max_sk(state_row: dict) -> int:
@@ -175,7 +186,9 @@ def load_calendar(ctx: _Ctx, on_publish=None) -> ProcessResult:
     if w.inserted == 0:
         return _publish(ctx, PROCESS_CALENDAR, 0, 0, prev["mark"] or FLOOR_MARK, 0, table_run=prev["table_run"],
                         on_publish=on_publish)
-    if duplicate_keys(w.table, ["full_date"]).limit(1).count() or duplicate_keys(w.table, ["date_sk"]).limit(1).count():
+    counts = w.table.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("full_date").alias("days"),
+                         F.count_distinct("date_sk").alias("keys")).first()
+    if not counts["n"] == counts["days"] == counts["keys"]:
         raise QualityError("dim_date: repeated day")
     return _publish(ctx, PROCESS_CALENDAR, w.inserted, 0, prev["mark"] or FLOOR_MARK, 0, on_publish=on_publish)
 
@@ -350,28 +363,27 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
 
 
 def _check_fact(staged: DataFrame, dims: Mapping[str, DataFrame]) -> None:
-    """Refuse fact rows with a missing required key, a repeated line or a dangling reference."""
-    problems = []
+    """Refuse fact rows with a missing required key, a repeated line or a dangling reference.
+
+    One pass: the staged rows are left-joined to each dimension's keys (small
+    key-only projections) and every rule is a count in a single aggregate.
+    """
+    refs = [("date_sk", "dim_date"), ("product_sk", "dim_product"), ("customer_sk", "dim_customer"),
+            ("salesperson_sk", "dim_salesperson"), ("territory_sk", "dim_territory"),
+            ("promotion_sk", "dim_promotion")]
     required = F.lit(False)
     for column in ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "quantity",
                    "unit_price", "gross_revenue", "net_revenue"]:
         required = required | F.col(column).isNull()
-    if staged.where(required).limit(1).count():
-        problems.append("null required column")
-    if duplicate_keys(staged, ["line_id"]).limit(1).count():
-        problems.append("repeated line_id")
-    refs = [("date_sk", "dim_date"), ("product_sk", "dim_product"), ("customer_sk", "dim_customer"),
-            ("salesperson_sk", "dim_salesperson"), ("territory_sk", "dim_territory"),
-            ("promotion_sk", "dim_promotion")]
-    probe = staged.select(*[c for c, _t in refs])
+    probe = staged
     for column, table in refs:
         probe = probe.join(dims[table].select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
-    orphans = probe.agg(*[
-        F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias(column) for column, _t in refs
-    ]).first()
-    for column, table in refs:
-        if orphans[column]:
-            problems.append(f"{column} without a {table} row x{orphans[column]}")
+    checks = [("null required column", F.count_if(required)),
+              ("repeated line_id", F.count(F.lit(1)) - F.count_distinct("line_id"))]
+    checks += [(f"{column} without a {table} row", F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
+               for column, table in refs]
+    counts = probe.agg(*[expr.alias(f"_c{i}") for i, (_label, expr) in enumerate(checks)]).first()
+    problems = [f"{label} x{counts[f'_c{i}']}" for i, (label, _e) in enumerate(checks) if counts[f"_c{i}"]]
     if problems:
         raise QualityError("fact_sales: " + "; ".join(problems))
 
@@ -402,8 +414,8 @@ def incremental_warehouse_load(spark: SparkSession, sources: Mapping[str, DataFr
     wh = Warehouse(spark, root)
     wh.create()
     report = LoadReport(new_run_id(load_ts))
+    state = wh.state()
     for process in processes:
-        state = wh.state()
         row = state[process]
         if row["status"] == STATUS_OK and row["last_run_at"] is not None and row["last_run_at"] >= load_ts:
             report.results.append(ProcessResult(process, STATUS_OK, mark=row["mark"], skipped=True))

@@ -126,8 +126,12 @@ class Warehouse:
         """Latest control row per process, as a small dict on the driver."""
         return {r["process"]: r.asDict() for r in self.control_state().collect()}
 
-    def append_control(self, process: str, state: dict[str, dict] | None = None, **values) -> None:
-        """Append one control row; ``state`` (the latest rows) saves re-reading the table."""
+    def append_control(self, process: str, state: dict[str, dict] | None = None, **values) -> dict:
+        """Append one control row and return it.
+
+        ``state`` (the latest row per process) saves re-reading the table for
+        the next sequence number and is updated in place with the new row.
+        """
         if state:
             seq = max(int(r["seq"] or 0) for r in state.values())
         else:
@@ -136,6 +140,9 @@ class Warehouse:
         schema = warehouse_schema("load_control")
         self.spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema) \
             .coalesce(1).write.mode("append").parquet(self.control_path)
+        if state is not None:
+            state[process] = {f.name: row.get(f.name) for f in schema.fields}
+        return row
 
     # ---- tables ----------------------------------------------------------
     def read(self, table: str, state: dict[str, dict] | None = None) -> DataFrame:
