@@ -365,8 +365,9 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
 def _check_fact(staged: DataFrame, dims: Mapping[str, DataFrame]) -> None:
     """Refuse fact rows with a missing required key, a repeated line or a dangling reference.
 
-    One pass: the staged rows are left-joined to each dimension's keys (small
-    key-only projections) and every rule is a count in a single aggregate.
+    Two narrow passes: required columns and repeated lines are counted in one
+    aggregate over the staged rows; references are counted over the six key
+    columns only, left-joined to each dimension's key column.
     """
     refs = [("date_sk", "dim_date"), ("product_sk", "dim_product"), ("customer_sk", "dim_customer"),
             ("salesperson_sk", "dim_salesperson"), ("territory_sk", "dim_territory"),
@@ -375,15 +376,20 @@ def _check_fact(staged: DataFrame, dims: Mapping[str, DataFrame]) -> None:
     for column in ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "quantity",
                    "unit_price", "gross_revenue", "net_revenue"]:
         required = required | F.col(column).isNull()
-    probe = staged
+    basic = staged.agg(F.count_if(required).alias("nulls"),
+                       (F.count(F.lit(1)) - F.count_distinct("line_id")).alias("repeats")).first()
+    problems = []
+    if basic["nulls"]:
+        problems.append(f"null required column x{basic['nulls']}")
+    if basic["repeats"]:
+        problems.append(f"repeated line_id x{basic['repeats']}")
+    probe = staged.select(*[c for c, _t in refs])
     for column, table in refs:
         probe = probe.join(dims[table].select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
-    checks = [("null required column", F.count_if(required)),
-              ("repeated line_id", F.count(F.lit(1)) - F.count_distinct("line_id"))]
-    checks += [(f"{column} without a {table} row", F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
-               for column, table in refs]
-    counts = probe.agg(*[expr.alias(f"_c{i}") for i, (_label, expr) in enumerate(checks)]).first()
-    problems = [f"{label} x{counts[f'_c{i}']}" for i, (label, _e) in enumerate(checks) if counts[f"_c{i}"]]
+    orphans = probe.agg(*[
+        F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias(column) for column, _t in refs
+    ]).first()
+    problems += [f"{column} without a {table} row x{orphans[column]}" for column, table in refs if orphans[column]]
     if problems:
         raise QualityError("fact_sales: " + "; ".join(problems))
 
