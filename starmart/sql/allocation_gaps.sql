@@ -30,7 +30,7 @@ lines AS (SELECT ll.line_id, ll.order_id, CAST(hl.order_date AS DATE) AS order_d
                  CAST(round(ll.line_total, 4) AS DECIMAL(19,4)) AS net,
                  CAST(ll.quantity * pl.standard_cost AS DECIMAL(19,4)) AS cost
           FROM ll JOIN hl USING (order_id) JOIN pl USING (product_id)),
-judged AS (SELECT *, CASE WHEN order_date NOT BETWEEN DATE '2011-01-01' AND DATE '2014-12-31' THEN 'date'
+screened AS (SELECT *, CASE WHEN order_date NOT BETWEEN DATE '2011-01-01' AND DATE '2014-12-31' THEN 'date'
                           WHEN customer_id NOT IN (SELECT customer_id FROM sales_customer) THEN 'customer'
                           END AS reason FROM lines),
 fact AS (SELECT line_id, order_id, order_date, product_id, customer_id,
@@ -40,7 +40,7 @@ fact AS (SELECT line_id, order_id, order_date, product_id, customer_id,
                 quantity, unit_price, discount, standard_cost, gross AS gross_revenue, net AS net_revenue,
                 cost AS total_cost, CAST(net - cost AS DECIMAL(19,4)) AS gross_profit, CASE WHEN net > 0 THEN CAST(CASE WHEN (CAST((net) * 10000 AS HUGEINT)) IS NULL OR (CAST((net) * 10000 AS HUGEINT)) = 0 OR (CAST((net - cost) * 10000 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((net - cost) * 10000 AS HUGEINT)) * sign(CAST((net) * 10000 AS HUGEINT)) * ((2 * abs(CAST((net - cost) * 10000 AS HUGEINT)) * 10000 + abs(CAST((net) * 10000 AS HUGEINT))) // (2 * abs(CAST((net) * 10000 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.0001 END AS DECIMAL(10,4)) ELSE CAST(0 AS DECIMAL(10,4)) END AS margin,
                 CASE WHEN subtotal = 0 THEN NULL ELSE CAST(CAST(sign(((CASE WHEN subtotal = 0 THEN NULL ELSE sign(CAST((freight) * 10000 AS HUGEINT)) * ((2 * abs(CAST((freight) * 10000 AS HUGEINT)) * 1000000000000 + CAST((subtotal) * 10000 AS HUGEINT)) // (2 * CAST((subtotal) * 10000 AS HUGEINT))) END) * CAST(line_total * 1000000 AS HUGEINT))) * ((2 * abs(((CASE WHEN subtotal = 0 THEN NULL ELSE sign(CAST((freight) * 10000 AS HUGEINT)) * ((2 * abs(CAST((freight) * 10000 AS HUGEINT)) * 1000000000000 + CAST((subtotal) * 10000 AS HUGEINT)) // (2 * CAST((subtotal) * 10000 AS HUGEINT))) END) * CAST(line_total * 1000000 AS HUGEINT))) + 100000000000000) // 200000000000000) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(19,4)) END AS freight, CASE WHEN subtotal = 0 THEN NULL ELSE CAST(CAST(sign(((CASE WHEN subtotal = 0 THEN NULL ELSE sign(CAST((tax) * 10000 AS HUGEINT)) * ((2 * abs(CAST((tax) * 10000 AS HUGEINT)) * 1000000000000 + CAST((subtotal) * 10000 AS HUGEINT)) // (2 * CAST((subtotal) * 10000 AS HUGEINT))) END) * CAST(line_total * 1000000 AS HUGEINT))) * ((2 * abs(((CASE WHEN subtotal = 0 THEN NULL ELSE sign(CAST((tax) * 10000 AS HUGEINT)) * ((2 * abs(CAST((tax) * 10000 AS HUGEINT)) * 1000000000000 + CAST((subtotal) * 10000 AS HUGEINT)) // (2 * CAST((subtotal) * 10000 AS HUGEINT))) END) * CAST(line_total * 1000000 AS HUGEINT))) + 100000000000000) // 200000000000000) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(19,4)) END AS tax
-         FROM judged WHERE reason IS NULL),
+         FROM screened WHERE reason IS NULL),
 a AS (SELECT order_id, CAST(sum(freight) AS DECIMAL(29,4)) AS allocated_freight, CAST(sum(tax) AS DECIMAL(29,4)) AS allocated_tax
       FROM fact GROUP BY order_id)
 SELECT order_id, hl.freight AS header_freight, allocated_freight, CAST(hl.freight - allocated_freight AS DECIMAL(30,4)) AS freight_gap,
