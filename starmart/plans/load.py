@@ -295,7 +295,9 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     reason. Matches are found by line_id across all months; the new contents
     of every month holding a matched or new line are staged, checked, and
     published by dynamic partition overwrite, and the staged copy is removed
-    only after the control row is written.
+    only after the control row is written. A batch touching every stored
+    month writes a complete new version of the fact instead, published by
+    its control row.
     """
     spark, wh = ctx.spark, ctx.wh
     prev = ctx.state[PROCESS_FACT]
@@ -342,7 +344,13 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     merged = upsert(existing, incoming, "line_id", "sale_sk", FACT_UPDATE_COLS, start_after,
                     key_order=["line_id"], touched={"updated_at": load_time})
 
-    staged_path = f"{stage_root}/months"
+    # When the batch touches every stored month (a first load, or a batch spread over all of
+    # history) the new months are the whole fact: they are written as a new version of the
+    # table and published through the control row, with no second copy. Otherwise only the
+    # touched months are staged and then swapped in by dynamic partition overwrite.
+    stored_months = {r[0] for r in fact.select("order_month").distinct().collect()}
+    whole = stored_months <= set(months)
+    staged_path = wh.table_path("fact_sales", ctx.run_id) if whole else f"{stage_root}/months"
     obs = Observation(f"fact-{ctx.run_id}")
     merged = merged.observe(obs, *change_counts(merged), F.max("sale_sk").alias("max_sk"))
     bucket = F.pmod(F.xxhash64("line_id"), F.lit(FACT_FILES_PER_MONTH))
@@ -352,13 +360,16 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     metrics = obs.get
     staged = spark.read.schema(warehouse_schema("fact_sales")).parquet(staged_path)
     _check_fact(staged, dims)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("order_month").parquet(wh.table_path("fact_sales", fact_run))
+    if not whole:
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("order_month").parquet(wh.table_path("fact_sales", fact_run))
     max_sk = max(start_after, int(metrics.get("max_sk") or 0))
     result = _publish(ctx, PROCESS_FACT, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0),
-                      _advance(mark, batch_max), max_sk, table_run=fact_run, on_publish=on_publish)
+                      _advance(mark, batch_max), max_sk, table_run=ctx.run_id if whole else fact_run,
+                      on_publish=on_publish)
     result.months = months
-    remove_own_output(spark, staged_path)
+    if not whole:
+        remove_own_output(spark, staged_path)
     return result
 
 
