@@ -171,6 +171,13 @@ def _publish(ctx: _Ctx, process: str, inserted: int, updated: int, mark: datetim
     return ProcessResult(process, STATUS_OK, inserted, updated, mark)
 
 
+def _keep(ctx: _Ctx, process: str, on_publish) -> ProcessResult:
+    """Record a run that found nothing to change: same table version, same mark."""
+    prev = ctx.state[process]
+    return _publish(ctx, process, 0, 0, prev["mark"] or FLOOR_MARK, _max_sk(prev), table_run=prev["table_run"],
+                    on_publish=on_publish)
+
+
 def _advance(old: datetime | None, batch_max: datetime | None) -> datetime:
     old = old or FLOOR_MARK
     return max(old, batch_max) if batch_max is not None else old
@@ -180,7 +187,10 @@ def load_calendar(ctx: _Ctx, on_publish=None) -> ProcessResult:
     """Add the calendar days the dimension lacks; existing days stay as they are."""
     start, end = ctx.calendar
     target = ctx.wh.read("dim_date", ctx.state)
-    merged = insert_missing(target, calendar_days(ctx.spark, start, end), "full_date")
+    days = calendar_days(ctx.spark, start, end)
+    if days.join(target.select("full_date"), "full_date", "left_anti").isEmpty():
+        return _keep(ctx, PROCESS_CALENDAR, on_publish)
+    merged = insert_missing(target, days, "full_date")
     w = _write_version(ctx, PROCESS_CALENDAR, "dim_date", merged)
     prev = ctx.state[PROCESS_CALENDAR]
     if w.inserted == 0:
@@ -199,6 +209,8 @@ def _scd1(ctx: _Ctx, process: str, table: str, batch: DataFrame, update_cols: li
     prev = ctx.state[process]
     latest = latest_per_key(batch, nk, "modified_at")
     batch_max = latest.agg(F.max("modified_at")).first()[0]
+    if batch_max is None:
+        return _keep(ctx, process, on_publish)
     target = ctx.wh.read(table, ctx.state)
     merged = upsert(target, latest.drop("modified_at"), nk, sk, update_cols, _max_sk(prev))
     return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
@@ -232,6 +244,8 @@ def _scd2(ctx: _Ctx, process: str, table: str, batch: DataFrame, order: list[str
           on_publish=None) -> ProcessResult:
     nk, sk = DIMENSION_KEYS[table]
     prev = ctx.state[process]
+    if batch.isEmpty():
+        return _keep(ctx, process, on_publish)
     target = ctx.wh.read(table, ctx.state)
     merged = scd2_merge(target, batch, nk, sk, order, ctx.load_ts.date(), valid_from, _max_sk(prev))
     return _finish_dimension(ctx, process, table, merged, None, on_publish)
