@@ -162,3 +162,15 @@ def words_taken(documents: DataFrame) -> DataFrame:
     return known.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents with `taken`, the words the mix takes of each, and `first_slot`, where it first does.
+
+    Documents that the mix leaves out keep their row, with 0 and null.
+    """
+    _, mixed = mix(documents)
+    used = mixed.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return documents.join(used, "doc_id", "left").select(
+        *documents.columns, F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "first_slot"
+    )

@@ -147,6 +147,13 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(hashes: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash runs of values of any lengths, by content alone."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(hashes)))])
+    inverses = _powers(pow(_BASE, -1, 2**64), len(hashes) + 1)
+    return mix((sums[stops] - sums[begins]) * inverses[begins] + (stops - begins).astype(np.uint64))
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Every run of `size` words inside one text, as (hashes, bounds per text).
 
