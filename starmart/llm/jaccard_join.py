@@ -20,11 +20,12 @@ Equal sets count as one throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import tokens
@@ -69,86 +70,93 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
 
 
-def _summaries(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set's size, its hash (`node`, null for empty sets) and leading shingles."""
+def _node(found: np.ndarray) -> int | None:
+    """The hash that stands for a whole set; none for the empty set."""
+    if not len(found):
+        return None
+    total = tokens.mix(found ^ np.uint64(1)).sum(dtype=np.uint64, keepdims=True)
+    return int(tokens.mix(tokens.mix(total) + np.uint64(len(found))).view(np.int64)[0])
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _scan(documents: DataFrame, size: int, make: Callable, schema: str, chosen: Broadcast | None = None) -> DataFrame:
+    """Read all texts and return columns that `make` gives for the `doc_id`s and sets of a batch.
+
+    Sets are cut anew each time rather than kept: they are larger than the texts.
+    `chosen` is a packed filter over hashes of `doc_id`.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = None if chosen is None else np.unpackbits(chosen.value).astype(bool)
         for batch in batches:
-            sizes, nodes, leading, spare = [], [], [], []
-            for found in _sets(batch["text"], size):
-                first, more = _leading(found, percent) if len(found) else (found, 0)
-                sizes.append(len(found))
-                total = tokens.mix(tokens.mix(found ^ np.uint64(1)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found)))
-                nodes.append(int(total.view(np.int64)[0]) if len(found) else None)
-                leading.append(first)
-                spare.append(more)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(spare, pa.int64()), _lists(leading)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "spare", "leading"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        summarise, "doc_id long, n_shingles long, node long, spare long, leading array<long>"
-    )
+            some = batch if passes is None else batch.filter(pa.array(passes[batch["place"].to_numpy()]))
+            if some.num_rows:
+                yield pa.RecordBatch.from_pydict(make(some["doc_id"], list(_sets(some["text"], size))))
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text", _place())
+    return rows.mapInArrow(scan, schema)
+
+
+def _place() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS).cast("int").alias("place")
+
+
+def _summaries(documents: DataFrame, size: int) -> DataFrame:
+    """Per document its set's size and the set's hash, `node`, null for empty sets."""
+
+    def make(ids: pa.Array, sets: list[np.ndarray]) -> dict:
+        nodes = pa.array([_node(x) for x in sets], pa.int64())
+        return {"doc_id": ids, "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "node": nodes}
+
+    return _scan(documents, size, make, "doc_id long, n_shingles long, node long")
+
+
+def _leaders(documents: DataFrame, size: int, percent: int, order: int, chosen: Broadcast | None) -> DataFrame:
+    """Per document the shingles that lead its set under one order, each marked if it comes late."""
+
+    def make(ids: pa.Array, sets: list[np.ndarray]) -> dict:
+        sets = [x for x in sets if len(x)]
+        found = [_leading(x if order == 0 else np.sort(tokens.mix(x ^ np.uint64(order))), percent) for x in sets]
+        return {
+            "node": pa.array([_node(x) for x in sets], pa.int64()),
+            "spare": pa.array([x[1] for x in found], pa.int32()),
+            "leading": _lists([x[0] for x in found]),
+        }
 
+    limit = F.lit(_limit(percent))
+    rows = _scan(documents, size, make, "node long, spare int, leading array<long>", chosen)
+    rows = rows.select("node", "spare", F.explode("leading").alias("shingle"))
+    return rows.withColumn("late", (F.col("shingle") < 0) | (F.col("shingle") >= limit))
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Links `a`, `b` between sets of a family that share a prefix shingle under one order.
 
-    `rows` has `family`, `node`, `spare` and `leading` per set. Each shingle links its
-    sets to the smallest of them only.
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Links `a`, `b` between sets that share a prefix shingle under one order.
+
+    Each shingle links its sets to the smallest of them only.
     """
-    limit = _limit(percent)
-    late = (F.col("shingle") < 0) | (F.col("shingle") >= F.lit(min(limit, 2**63 - 1)))
-    each = rows.select("family", "node", "spare", F.explode("leading").alias("shingle"))
-    dealt = each.repartition("family", "shingle")
-    shared = (
-        dealt.groupBy("family", "shingle")
-        .agg(F.count("*").alias("often"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low != high")
-        .select("family", "shingle", "often")
-    )
-    kept = dealt.join(shared.hint("shuffle_hash"), ["family", "shingle"]).distinct().withColumn("late", late)
-    mine = Window.partitionBy("family", "node")
+    dealt = rows.select("shingle", "node", "spare", "late").repartition("shingle")
+    # Asking for every column here lets both uses of `dealt` share one shuffle.
+    every = [F.min("node").alias("low"), F.max("node").alias("high"), F.max("spare").alias("spare"), F.max("late").alias("late")]
+    shared = dealt.groupBy("shingle").agg(F.count("*").alias("often"), *every)
+    shared = shared.where("low != high and spare is not null and late is not null").select("shingle", "often")
+    kept = dealt.join(shared.hint("shuffle_hash"), "shingle").distinct()
+    mine = Window.partitionBy("node")
     ranked = kept.withColumns(
         {
             "shared": F.sum(F.when(~F.col("late"), 1).otherwise(0)).over(mine),
             "rank": F.row_number().over(mine.orderBy("late", "often", "shingle")),
         }
     )
-    prefixes = ranked.where("late or rank <= shared - spare").select("family", "shingle", "node")
-    prefixes = stored(prefixes, "prefixes")
-    heads = prefixes.groupBy("family", "shingle").agg(F.min("node").alias("head"))
-    linked = prefixes.join(heads, ["family", "shingle"]).where("node != head")
+    prefixes = stored(ranked.where("late or rank <= shared - spare").select("shingle", "node"), "prefixes")
+    heads = prefixes.groupBy("shingle").agg(F.min("node").alias("head"))
+    linked = prefixes.join(heads, "shingle").where("node != head")
     return linked.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
 
 
-def _shingle_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the documents in `wanted` (`doc_id`, `node`, `family`), as `shingles`."""
-    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _FILTER_BITS).cast("int").alias("place")
-    bits = np.zeros(1 << _FILTER_BITS, bool)  # a filter of fixed size, so that few texts are cut up in vain
-    bits[wanted.select(place).distinct().toArrow()["place"].to_numpy()] = True
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = np.unpackbits(packed.value).astype(bool)
-        for batch in batches:
-            some = batch.filter(pa.array(passes[batch["place"].to_numpy()]))
-            if some.num_rows:
-                yield pa.RecordBatch.from_arrays([some["doc_id"], _lists(list(_sets(some["text"], size)))], names=["doc_id", "shingles"])
-
-    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", place)
-    return rows.mapInArrow(cut, "doc_id long, shingles array<long>").join(wanted, "doc_id").drop("doc_id").dropDuplicates(["node"])
-
-
-def _reordered(sets: DataFrame, order: int, percent: int) -> DataFrame:
-    """The leading shingles of each set under another order of the hashes."""
-
-    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_leading(np.sort(tokens.mix(x.values.to_numpy().view(np.uint64) ^ np.uint64(order))), percent) for x in batch["shingles"]]
-            columns = [batch["family"], batch["node"], pa.array([x[1] for x in found], pa.int64()), _lists([x[0] for x in found])]
-            yield pa.RecordBatch.from_arrays(columns, names=["family", "node", "spare", "leading"])
-
-    return sets.select("family", "node", "shingles").mapInArrow(reorder, "family long, node long, spare long, leading array<long>")
+def _filter(documents: DataFrame) -> Broadcast:
+    """A packed filter of fixed size over the `doc_id`s given, so that few texts are cut up in vain."""
+    bits = np.zeros(1 << _FILTER_BITS, bool)
+    bits[documents.select(_place()).distinct().toArrow()["place"].to_numpy()] = True
+    return documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
 
 def connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -203,21 +211,19 @@ def _compare(sets: DataFrame, percent: int) -> DataFrame:
                 members.append(values[bounds[i] : bounds[i + 1]].copy())
         yield links()
 
-    counts = sets.groupBy("family").agg(F.count("*").alias("members")).where("members > 1")
+    return sets.repartition("group").sortWithinPartitions("group", "node").mapInArrow(blocks, "a long, b long")
+
+
+def _blocks(family: DataFrame) -> DataFrame:
+    """The groups in which each set of a family is compared: pairs of blocks, if it has several."""
+    counts = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != block)
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != block),
-            lambda k: F.concat_ws("-", F.least(k, block), F.greatest(k, block)),
-        )
-    )
-    grouped = (
-        sets.join(counts, "family")
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-        .withColumn("pair", F.explode(pairs))
-        .select(F.concat_ws(":", "family", "pair").alias("group"), "node", "shingles")
+        F.transform(others, lambda k: F.concat_ws("-", F.least(k, block), F.greatest(k, block)))
     )
-    return grouped.repartition("group").sortWithinPartitions("group", "node").mapInArrow(blocks, "a long, b long")
+    compared = family.join(counts, "family").select("node", "family", F.explode(pairs).alias("pair"))
+    return compared.select("node", F.concat_ws(":", "family", "pair").alias("group"))
 
 
 def groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
@@ -228,14 +234,20 @@ def groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     have none and stay alone, as do all documents not like any other. Rows without a
     `doc_id` can lead no group; a group of only such rows has a null id.
     """
-    known = stored(_summaries(documents, size, percent), "summaries")
+    known = stored(_summaries(documents, size), "summaries")
     firsts = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    family = components(_candidates(known.where("node is not null").withColumn("family", F.lit(0).cast("long")), percent))
-    wanted = family.select("node", F.col("component").alias("family")).join(firsts, "node").where("doc_id is not null")
-    sets = stored(_shingle_sets(documents, stored(wanted, "wanted"), size), "sets")
+    family = components(_candidates(_leaders(documents, size, percent, 0, None))).withColumnRenamed("component", "family")
+    chosen = _filter(family.join(firsts, "node"))
     for order in range(1, orders):
-        split = components(_candidates(_reordered(sets, order, percent), percent))
-        sets = sets.drop("family").join(split.withColumnRenamed("component", "family"), "node")
+        # Shingles count as the same within a family only.
+        leaders = _leaders(documents, size, percent, order, chosen).join(family, "node")
+        leaders = leaders.withColumn("shingle", F.xxhash64("family", "shingle"))
+        family = components(_candidates(leaders)).withColumnRenamed("component", "family")
+
+    def whole(ids: pa.Array, sets: list[np.ndarray]) -> dict:
+        return {"node": pa.array([_node(x) for x in sets], pa.int64()), "shingles": _lists(sets)}
+
+    sets = _scan(documents, size, whole, "node long, shingles array<long>", chosen).join(_blocks(family), "node")
     linked = components(_compare(sets, percent)).withColumnRenamed("component", "class")
     classes = firsts.join(linked, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))

@@ -127,10 +127,10 @@ def fit(rows: list[np.ndarray], good: np.ndarray) -> Model:
         rates = []
         for kind in (True, False):
             held = [rows[i] for i in np.flatnonzero(chosen & (good == kind))]
-            seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=1 << BITS) + _SMOOTHING
+            seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *held]), minlength=1 << BITS) + _SMOOTHING
             rates.append(np.log(seen / (len(held) + 2 * _SMOOTHING)))
         picked = np.flatnonzero(chosen)
-        return _descend([rows[i] for i in picked], signs[picked], rates[0] - rates[1])
+        return _descend([rows[i] for i in picked], signs[picked], (rates[0] - rates[1]).astype(np.float32))
 
     # Margins of texts that the weights did not learn from set the curve.
     fold = np.random.default_rng(7).permutation(len(rows)) % 4
@@ -162,7 +162,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Mo
     texts = documents.where("text is not null").select("doc_id", "text").join(drawn, "doc_id")
     places = F.arrow_udf(_places, "array<int>")
     found = texts.select("doc_id", "good", places("text").alias("places")).toArrow().sort_by("doc_id")
-    rows = [np.asarray(x.values, np.int64) for x in found["places"]]
+    rows = [x.values.to_numpy() for x in found["places"]]
     return fit(rows, np.array(found["good"].to_pylist(), bool))
 
 
