@@ -89,8 +89,22 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
+def source_stamp(spark: SparkSession, source_dir: str) -> str:
+    """A hash of the names, sizes and change times of all files in ``source_dir``.
+
+    Files are listed by Spark's file systems, so any store they read will do.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:10]
+
+
 def warehouse_location(spark: SparkSession, source_dir: str, purpose: str) -> str:
-    """A stable warehouse folder for ``purpose`` built from the tables in ``source_dir``."""
-    tag = hashlib.sha256(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """A warehouse folder for ``purpose`` built from the tables in ``source_dir`` as they stand now."""
     leaf = os.path.basename(os.path.normpath(source_dir)) or "sources"
-    return f"{work_root(spark)}/starmart/{leaf}-{tag}-{CODE_FINGERPRINT}/{purpose}"
+    return f"{work_root(spark)}/starmart/{leaf}-{source_stamp(spark, source_dir)}-{CODE_FINGERPRINT}/{purpose}"

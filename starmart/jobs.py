@@ -16,7 +16,7 @@ already recorded. Two kinds of warehouse are used:
 from __future__ import annotations
 
 import threading
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from starmart.config import (
     FLOOR_MARK, HISTORY_CUT, HISTORY_FIRST_LOAD_TS, PROCESS_FACT, PROCESSES, STANDARD_CALENDAR,
     STANDARD_LOAD_TS, warehouse_location,
 )
+from starmart.functions.calendar import calendar_days
 from starmart.functions.decimals import SUM
 from starmart.functions.stamps import ntz
 from starmart.operators.incremental import changed_since, latest_per_key
@@ -36,12 +37,15 @@ from starmart.plans.load import (
 from starmart.plans.measures import allocated, line_measures as add_line_measures
 from starmart.schemas import conform, DIMENSION_KEYS
 from starmart.sources.tables import read_sources, scan_summary, sources_as_of
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import path_exists, Warehouse
 
 # Mark used by the change-scan jobs.
 SCAN_MARK = datetime(2013, 1, 1)
 LINE_SCAN_MARK = datetime(2013, 6, 30)
 
+CALENDAR_COLUMNS = ("date_sk", "full_date", "year", "quarter", "month", "month_name", "iso_week", "day", "day_name",
+                    "is_weekend")
+
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
@@ -73,6 +77,21 @@ def _star(wh: Warehouse) -> dict[str, DataFrame]:
     return warehouse_tables(wh)
 
 
+def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored calendar of the days that the orders span; days it lacks are added."""
+    headers = read_sources(spark, source_dir, ("order_header",))["order_header"]
+    span = headers.agg(F.to_date(F.min("order_date")), F.to_date(F.max("order_date"))).first()
+    days = calendar_days(spark, span[0] or date(2000, 1, 2), span[1] or date(2000, 1, 1))
+    path = f"{warehouse_location(spark, source_dir, 'calendar')}/dim_date"
+    with _lock(path):
+        if path_exists(spark, path):
+            days = days.join(spark.read.parquet(path).select("full_date"), "full_date", "left_anti")
+        days.select(*CALENDAR_COLUMNS).write.mode("append").parquet(path)
+    return spark.read.schema(days.select(*CALENDAR_COLUMNS).schema).parquet(path).select(
+        "date_sk", F.col("full_date").alias("date"), "year", "quarter", "month", "month_name", "iso_week", "day",
+        F.col("day_name").alias("weekday_name"), "is_weekend")
+
+
 # ---------------------------------------------------------------- sources
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct rows and distinct keys of every source table, read with its declared schema."""
@@ -504,7 +523,7 @@ __all__ = [name for name in dir() if not name.startswith("_")]
 # ---------------------------------------------------------------- streaming
 def _stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse with the standard dimensions whose fact is fed by the order-line stream."""
-    from starmart.streaming.ingest import ingest_sales_lines, line_file_stream
+    from starmart.streaming.ingest import ingest_sales_lines, line_table_stream
 
     root = warehouse_location(spark, source_dir, "stream")
     with _lock(root):
@@ -512,7 +531,7 @@ def _stream_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         dims = tuple(p for p in PROCESSES if p != PROCESS_FACT)
         run_load(spark, sources, root, STANDARD_LOAD_TS, STANDARD_CALENDAR, processes=dims)
         wh = Warehouse(spark, root)
-        stream = line_file_stream(spark, source_dir, "order_line.parquet", files_per_batch=1)
+        stream = line_table_stream(spark, source_dir, files_per_batch=1)
         query = ingest_sales_lines(spark, stream, sources, wh, f"{root}/_checkpoints/order_line", STANDARD_LOAD_TS)
         query.awaitTermination()
         if query.exception() is not None:

@@ -51,9 +51,6 @@ SALESPERSON_ATTRS = ["full_name", "job_title", "territory", "region_group", "cou
 FACT_UPDATE_COLS = ["quantity", "unit_price", "gross_revenue", "net_revenue", "total_cost",
                     "gross_profit", "margin", "changed_at", "line_modified_at"]
 
-# Order lines are written in this many files per order month.
-FACT_FILES_PER_MONTH = 2
-
 
 class LoadFailed(RuntimeError):
     """A load process failed; its error is recorded in the control table."""
@@ -305,13 +302,12 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     """Upsert the sales fact on line_id, one month partition at a time.
 
     The batch is resolved and written once as a staged table (cutting the
-    lineage of the extract); rejected lines go to a side table with their
-    reason. Matches are found by line_id across all months; the new contents
-    of every month holding a matched or new line are staged, checked, and
-    published by dynamic partition overwrite, and the staged copy is removed
-    only after the control row is written. A batch touching every stored
-    month writes a complete new version of the fact instead, published by
-    its control row.
+    lineage of the extract) until the control row is written; rejected lines
+    go to a side table with their reason. Matches are found by line_id across
+    all months; every month holding a matched or new line is written anew in
+    this run's folder. The new version is a list of months and the runs that
+    wrote them, published by the control row: until then the previous version
+    is in force, and untouched months keep their files.
     """
     spark, wh = ctx.spark, ctx.wh
     prev = ctx.state[PROCESS_FACT]
@@ -358,32 +354,21 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     merged = upsert(existing, incoming, "line_id", "sale_sk", FACT_UPDATE_COLS, start_after,
                     key_order=["line_id"], touched={"updated_at": load_time})
 
-    # When the batch touches every stored month (a first load, or a batch spread over all of
-    # history) the new months are the whole fact: they are written as a new version of the
-    # table and published through the control row, with no second copy. Otherwise only the
-    # touched months are staged and then swapped in by dynamic partition overwrite.
-    stored_months = {r[0] for r in fact.select("order_month").distinct().collect()}
-    whole = stored_months <= set(months)
-    staged_path = wh.table_path("fact_sales", ctx.run_id) if whole else f"{stage_root}/months"
     obs = Observation(f"fact-{ctx.run_id}")
     merged = merged.observe(obs, *change_counts(merged), F.max("sale_sk").alias("max_sk"))
-    bucket = F.pmod(F.xxhash64("line_id"), F.lit(FACT_FILES_PER_MONTH))
+    path = wh.table_path("fact_sales", ctx.run_id)
+    # Rebalancing keeps a month's rows together only as far as files of a good size allow.
     merged.drop("_change").select(*warehouse_schema("fact_sales").fieldNames()) \
-        .repartition("order_month", bucket).sortWithinPartitions("order_month", "date_sk", "line_id") \
-        .write.mode("errorifexists").partitionBy("order_month").parquet(staged_path)
+        .hint("rebalance", "order_month").sortWithinPartitions("order_month", "date_sk", "line_id") \
+        .write.mode("errorifexists").partitionBy("order_month").parquet(path)
     metrics = obs.get
-    staged = spark.read.schema(warehouse_schema("fact_sales")).parquet(staged_path)
-    _check_fact(staged, dims)
-    if not whole:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("order_month").parquet(wh.table_path("fact_sales", fact_run))
+    _check_fact(spark.read.schema(warehouse_schema("fact_sales")).parquet(path), dims)
+    wh.write_fact_months(ctx.run_id, wh.fact_months(fact_run) | {month: ctx.run_id for month in months})
     max_sk = max(start_after, int(metrics.get("max_sk") or 0))
     result = _publish(ctx, PROCESS_FACT, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0),
-                      _advance(mark, batch_max), max_sk, table_run=ctx.run_id if whole else fact_run,
-                      on_publish=on_publish)
+                      _advance(mark, batch_max), max_sk, on_publish=on_publish)
     result.months = months
-    if not whole:
-        remove_own_output(spark, staged_path)
+    remove_own_output(spark, stage_root)
     return result
 
 
@@ -457,7 +442,7 @@ def incremental_warehouse_load(spark: SparkSession, sources: Mapping[str, DataFr
         except LoadStopped:
             raise
         except Exception as error:
-            message = f"{type(error).__name__}: {error}"[:4000]
+            message = f"{type(error).__name__}: {error}"
             wh.append_control(
                 process, state=state, last_run_at=load_ts, mark=row["mark"], rows_inserted=row["rows_inserted"],
                 rows_updated=row["rows_updated"], status=STATUS_FAILED, message=message,

@@ -9,7 +9,7 @@ Layout under a warehouse root:
   load. A version becomes visible only when a control row names it, so a
   load stopped before its control write leaves the previous table and mark
   in force.
-- ``fact_sales/<generation>/order_month=YYYY-MM-01/``: the fact, partitioned
+- ``fact_sales/run=<run>/order_month=YYYY-MM-01/``: the fact, partitioned
   by order month. A load stages the new contents of the months it touches,
   then replaces exactly those partitions with dynamic partition overwrite;
   other months keep their files.
@@ -18,7 +18,7 @@ Layout under a warehouse root:
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (a staged copy)."""
     p, fs = _fs_path(spark, path)
@@ -65,13 +70,14 @@ class Warehouse:
         return f"{self.root}/load_control"
 
     def table_path(self, table: str, run: str) -> str:
-        if table == "fact_sales":
-            return f"{self.root}/fact_sales/{run}"
         return f"{self.root}/{table}/run={run}"
 
     def stage_path(self, table: str, run: str) -> str:
         return f"{self.root}/_staging/{table}/run={run}"
 
+    def months_path(self, run: str) -> str:
+        return f"{self.root}/fact_months/run={run}"
+
     def rejects_path(self, run: str) -> str:
         return f"{self.root}/fact_rejects/run={run}"
 
@@ -150,8 +156,24 @@ class Warehouse:
         state = state or self.state()
         process = next(p for p, t in PROCESS_TABLE.items() if t == table)
         run = state[process]["table_run"]
+        if table == "fact_sales" and (months := self.fact_months(run)):
+            base = f"{self.root}/fact_sales"
+            paths = [f"{base}/run={written}/order_month={month}" for month, written in months.items()]
+            schema = warehouse_schema(table)
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.fieldNames())
         return self.spark.read.schema(warehouse_schema(table)).parquet(self.table_path(table, run))
 
+    def fact_months(self, run: str) -> dict[date, str]:
+        """The months of the fact version ``run``, each with the run that wrote its files."""
+        if not path_exists(self.spark, self.months_path(run)):
+            return {}
+        return {r["order_month"]: r["written"] for r in self.spark.read.parquet(self.months_path(run)).collect()}
+
+    def write_fact_months(self, run: str, months: dict[date, str]) -> None:
+        """List the months of the fact version ``run``; it is published once a control row names it."""
+        rows = self.spark.createDataFrame(list(months.items()), "order_month date, written string")
+        rows.coalesce(1).write.mode("errorifexists").parquet(self.months_path(run))
+
     def fact(self, state: dict[str, dict] | None = None) -> DataFrame:
         return self.read("fact_sales", state)
 

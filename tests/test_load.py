@@ -1,13 +1,14 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.config import HISTORY_CUT, HISTORY_FIRST_LOAD_TS, STANDARD_CALENDAR, STANDARD_LOAD_TS
+from starmart.config import HISTORY_CUT, HISTORY_FIRST_LOAD_TS, PROCESS_FACT, STANDARD_CALENDAR, STANDARD_LOAD_TS
 from starmart.plans import kpis
 from starmart.plans.extract import latest_sales_lines
-from starmart.plans.load import incremental_warehouse_load, warehouse_tables
+from starmart.plans.load import LoadStopped, incremental_warehouse_load, warehouse_tables
 from starmart.sources.tables import read_sources, sources_as_of
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest_sales_lines, line_file_stream
@@ -53,7 +54,10 @@ def test_two_step_history_load(spark, data_dir, scratch):
     rewritten = {r["order_month"].strftime("order_month=%Y-%m-%d")
                  for r in fact.where(F.col("updated_at") >= F.lit("2017-01-01").cast("timestamp_ntz"))
                  .select("order_month").distinct().collect()}
-    files_after = _files(fact_dir)
+    files_after = {}
+    for name in fact.inputFiles():
+        folder, file = name.split("/")[-2:]
+        files_after.setdefault(folder, set()).add(file)
     for month, names in files_before.items():
         if month not in rewritten:
             assert files_after[month] == names
@@ -65,6 +69,34 @@ def test_two_step_history_load(spark, data_dir, scratch):
         assert tuple(r[c] for c in kept_cols) == first_loaded[r["line_id"]]
 
 
+def test_stop_before_the_control_row_changes_nothing(spark, data_dir, scratch):
+    sources = read_sources(spark, os.path.join(data_dir, "sf0.001"))
+    incremental_warehouse_load(spark, sources_as_of(sources, HISTORY_CUT), scratch, HISTORY_FIRST_LOAD_TS,
+                               STANDARD_CALENDAR)
+    wh = Warehouse(spark, scratch)
+    before, rows = wh.state()[PROCESS_FACT], sorted(wh.fact().collect(), key=str)
+
+    def stop(process):
+        if process == PROCESS_FACT:
+            raise LoadStopped(process)
+
+    with pytest.raises(LoadStopped):
+        incremental_warehouse_load(spark, sources, scratch, STANDARD_LOAD_TS, STANDARD_CALENDAR, on_publish=stop)
+    assert wh.state()[PROCESS_FACT] == before and sorted(wh.fact().collect(), key=str) == rows
+    incremental_warehouse_load(spark, sources, scratch, STANDARD_LOAD_TS, STANDARD_CALENDAR)
+    after, lines = wh.state()[PROCESS_FACT], wh.fact().count()
+    assert after["rows_inserted"] == lines > len(rows)
+
+
+def test_calendar_spans_the_orders_and_keeps_its_days(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    days = {r["date"]: r["date_sk"] for r in jobs.calendar_dimension(spark, sf).collect()}
+    again = jobs.calendar_dimension(spark, sf)
+    assert {r["date"]: r["date_sk"] for r in again.collect()} == days and again.count() == len(days)
+    ends = read_sources(spark, sf)["order_header"].agg(F.to_date(F.min("order_date")), F.to_date(F.max("order_date")))
+    assert (min(days), max(days)) == tuple(ends.first()) and len(days) == (max(days) - min(days)).days + 1
+
+
 def test_accepted_plus_rejected_equals_extracted(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.001")
     extracted = latest_sales_lines(read_sources(spark, sf), datetime(1900, 1, 1)).count()
