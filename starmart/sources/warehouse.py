@@ -10,9 +10,9 @@ Layout under a warehouse root:
   load stopped before its control write leaves the previous table and mark
   in force.
 - ``fact_sales/run=<run>/order_month=YYYY-MM-01/``: the fact, partitioned
-  by order month. A load stages the new contents of the months it touches,
-  then replaces exactly those partitions with dynamic partition overwrite;
-  other months keep their files.
+  by order month. A load writes the months it touches in its own folder.
+- ``fact_months/run=<run>/``: the months of one fact version and the run that
+  wrote each; a version becomes visible when a control row names it.
 """
 
 from __future__ import annotations
