@@ -184,8 +184,9 @@ def extract_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line measures of every line's current state with its product's current cost."""
     s = read_sources(spark, source_dir, ("order_line", "product"))
-    lines = latest_per_key(s["order_line"], "line_id")
-    costs = latest_per_key(s["product"], "product_id").select("product_id", "standard_cost")
+    lines = latest_per_key(s["order_line"], "line_id", columns=[
+        "line_id", "product_id", "quantity", "unit_price", "unit_price_discount", "line_total"])
+    costs = latest_per_key(s["product"], "product_id", columns=["product_id", "standard_cost"])
     return add_line_measures(lines.join(costs, "product_id", "inner")).select(
         "line_id", "gross_revenue", "net_revenue", "total_cost", "gross_profit", "margin")
 
@@ -193,8 +194,8 @@ def line_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def allocate_header_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current line's share of its current order header's freight and tax."""
     s = read_sources(spark, source_dir, ("order_line", "order_header"))
-    lines = latest_per_key(s["order_line"], "line_id").select("line_id", "order_id", "line_total")
-    headers = latest_per_key(s["order_header"], "order_id").select("order_id", "subtotal", "freight", "tax")
+    lines = latest_per_key(s["order_line"], "line_id", columns=["line_id", "order_id", "line_total"])
+    headers = latest_per_key(s["order_header"], "order_id", columns=["order_id", "subtotal", "freight", "tax"])
     j = lines.join(headers, "order_id", "inner")
     return j.select("line_id", "order_id", allocated("freight", "subtotal", "line_total").alias("freight"),
                     allocated("tax", "subtotal", "line_total").alias("tax"))
@@ -446,19 +447,19 @@ def kpi_quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame
 def kpi_category_margin_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category margin after the history load over every product version."""
     star = _star(history_warehouse(spark, source_dir))
-    return kpis.category_margin(kpis.sales_view(star, product=True), current_only=False)
+    return kpis.category_margin(kpis.product_sales(star), current_only=False)
 
 
 def kpi_category_margin_current_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category margin after the history load over current product versions only."""
     star = _star(history_warehouse(spark, source_dir))
-    return kpis.category_margin(kpis.sales_view(star, product=True), current_only=True)
+    return kpis.category_margin(kpis.product_sales(star), current_only=True)
 
 
 def kpi_top_products_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten product groups after the history load over every product version."""
     star = _star(history_warehouse(spark, source_dir))
-    return kpis.top_products(kpis.sales_view(star, product=True), current_only=False)
+    return kpis.top_products(kpis.product_sales(star), current_only=False)
 
 
 def kpi_quota_attainment_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:

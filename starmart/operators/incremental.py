@@ -20,21 +20,27 @@ def changed_since(df: DataFrame, stamp: Column | str, mark: datetime) -> DataFra
     return df.where(stamp_col > ntz(mark))
 
 
-def latest_per_key(df: DataFrame, keys: list[str] | str, order: list[str] | str = "modified_at") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str] | str, order: list[str] | str = "modified_at",
+                   columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row greatest in ``order``, where a null ranks lowest.
 
     Implemented as ``max(struct(order..., rest...))`` per key, an aggregate
     Spark combines on the map side, so a key holding a large share of the
     rows is reduced before the shuffle instead of landing whole in one task.
     Rows tied on ``order`` are broken by the remaining columns, which makes
-    the choice deterministic.
+    the choice deterministic. With ``columns`` only those are returned, and
+    the table's columns after the last of them are not read: they could break
+    ties only between rows that agree in all columns returned.
     """
+    wanted = df.columns if columns is None else columns
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
+    while rest and rest[-1] not in wanted:
+        rest.pop()
     packed = F.struct(*[F.col(c) for c in order + rest])
     reduced = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-    return reduced.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    return reduced.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest]).select(*wanted)
 
 
 def changed_keys(parts: list[tuple[DataFrame, str, str]], mark: datetime) -> DataFrame | None:

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # bucket is the unit in which new keys are numbered.
 KEY_BUCKET = 65536
 
-# A dimension is broadcast to a join only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def assign_keys(df: DataFrame, sk: str, bucket_key: Column | str, order: list[Column | str],
                 start_after: int = 0) -> DataFrame:
@@ -36,17 +33,6 @@ def assign_keys(df: DataFrame, sk: str, bucket_key: Column | str, order: list[Co
     return keyed.drop("_bucket", "_offset")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for a broadcast join only when its row count is proven small.
-
-    Above the bound the frame is returned unchanged and Spark plans a shuffle
-    join (adaptive execution can still switch at run time).
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def resolve_keys(facts: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Add surrogate keys to ``facts`` by left joins on natural keys.
 

@@ -205,13 +205,16 @@ def _pair_columns(joined: DataFrame) -> DataFrame:
     )
 
 
+_HEADER_COLS = ["order_id", "order_date", "customer_id", "salesperson_id", "territory_id",
+                "subtotal", "freight", "tax", "modified_at"]
+
+
 def _header_cols(h: DataFrame) -> DataFrame:
-    return h.select("order_id", "order_date", "customer_id", "salesperson_id", "territory_id",
-                    "subtotal", "freight", "tax", F.col("modified_at").alias("header_modified_at"))
+    return h.select(*_HEADER_COLS).withColumnRenamed("modified_at", "header_modified_at")
 
 
 def _product_costs(sources: Mapping[str, DataFrame]) -> DataFrame:
-    return latest_per_key(sources["product"], "product_id").select("product_id", "standard_cost")
+    return latest_per_key(sources["product"], "product_id", columns=["product_id", "standard_cost"])
 
 
 def extract_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> DataFrame:
@@ -237,8 +240,8 @@ def pair_latest_lines(lines: DataFrame, headers: DataFrame, products: DataFrame)
     stamped with the later of the line and header stamps.
     """
     lines = latest_per_key(lines, "line_id").withColumnRenamed("modified_at", "line_modified_at")
-    heads = _header_cols(latest_per_key(headers, "order_id"))
-    costs = latest_per_key(products, "product_id").select("product_id", "standard_cost")
+    heads = _header_cols(latest_per_key(headers, "order_id", columns=_HEADER_COLS))
+    costs = latest_per_key(products, "product_id", columns=["product_id", "standard_cost"])
     pairs = lines.join(heads, "order_id", "inner").join(costs, "product_id", "inner")
     pairs = pairs.withColumn("changed_at", latest_stamp("line_modified_at", "header_modified_at"))
     return _pair_columns(pairs)

@@ -6,13 +6,14 @@ to two places. Every report groups first, so its windows and sorts run over
 aggregated rows only: months, years, quarters or report groups.
 
 Reports read a *sales view*: fact rows with the dimension attributes they
-need, joined by surrogate key (``sales_view``). Type 2 reports keep only
+need, joined by surrogate key (``sales_view``), or, for reports by product
+alone, sums per product version (``product_sales``). Type 2 reports keep only
 facts whose dimension version is current unless ``current_only=False``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from starmart.config import RFM_AS_OF
 from starmart.functions.decimals import PCT, SUM, ratio
-from starmart.operators.keys import bounded_broadcast
 
 # Quota status labels: met, within 80 % of quota, below.
 QUOTA_MET, QUOTA_NEAR, QUOTA_BELOW = "Atingiu", "Próximo", "Abaixo"
@@ -35,38 +35,46 @@ FACT_COLS = ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "sal
              "promotion_sk", "quantity", "gross_revenue", "net_revenue", "total_cost", "gross_profit"]
 
 
-def sales_view(star: Mapping[str, DataFrame], product: bool = False, salesperson: bool = False,
-               territory: bool = False, promotion: bool = False) -> DataFrame:
+def sales_view(star: Mapping[str, DataFrame], salesperson: bool = False, territory: bool = False,
+               promotion: bool = False) -> DataFrame:
     """Fact rows with calendar attributes and, on request, other dimension attributes.
 
     Left joins by surrogate key keep every fact; a report that needs a
     dimension drops facts whose key is null, which equals an inner join
-    because the load refuses dangling keys. The calendar is bounded by its
-    date range and broadcast behind a row count check, as are territories
-    and promotions; product and salesperson joins are left to the planner.
+    because the load refuses dangling keys. The planner broadcasts the
+    dimensions that are small.
     """
     facts = star["fact_sales"].select(*FACT_COLS)
     dates = star["dim_date"].select("date_sk", "full_date", "year", "quarter", "month", "month_name")
-    view = facts.join(bounded_broadcast(dates), "date_sk", "left")
-    if product:
-        view = view.join(star["dim_product"].select(
-            "product_sk", "product_id", "product_name", "category", "subcategory",
-            F.col("is_current").alias("product_current")), "product_sk", "left")
+    view = facts.join(dates, "date_sk", "left")
     if salesperson:
         view = view.join(star["dim_salesperson"].select(
             "salesperson_sk", "salesperson_id", F.col("full_name").alias("salesperson"),
             F.col("territory").alias("salesperson_territory"), "quota",
             F.col("is_current").alias("salesperson_current")), "salesperson_sk", "left")
     if territory:
-        view = view.join(bounded_broadcast(star["dim_territory"].select(
-            "territory_sk", "region_group", "country", "territory")), "territory_sk", "left")
+        view = view.join(star["dim_territory"].select(
+            "territory_sk", "region_group", "country", "territory"), "territory_sk", "left")
     if promotion:
-        view = view.join(bounded_broadcast(star["dim_promotion"].select(
+        view = view.join(star["dim_promotion"].select(
             "promotion_sk", F.col("description").alias("promotion"), "discount_type",
-            F.col("category").alias("promotion_category"), "discount_rate")), "promotion_sk", "left")
+            F.col("category").alias("promotion_category"), "discount_rate"), "promotion_sk", "left")
     return view
 
 
+def product_sales(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Sales summed per product version, with the product's attributes.
+
+    Summing first leaves one row per version to join, so a product that is on
+    many lines is combined before the shuffle however large the dimension is.
+    """
+    measures = ("quantity", "net_revenue", "total_cost", "gross_profit")
+    totals = star["fact_sales"].groupBy("product_sk").agg(*[F.sum(c).alias(c) for c in measures])
+    return totals.join(star["dim_product"].select(
+        "product_sk", "product_id", "product_name", "category", "subcategory",
+        F.col("is_current").alias("product_current")), "product_sk", "left")
+
+
 def _revenue():
     return F.sum("net_revenue").cast(SUM).alias("revenue")
 
@@ -279,23 +287,22 @@ def quarterly_seasonality(sales: DataFrame) -> DataFrame:
                       "year_share_pct", "seasonality_index").orderBy("year", "quarter")
 
 
-def report_views(star: Mapping[str, DataFrame]) -> dict[str, tuple]:
-    """What each report needs from the star: (sales view options, function)."""
+def report_views(star: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """A function per report that builds it, joining only the dimensions it needs."""
     return {
-        "kpi_monthly_revenue": ({}, monthly_revenue),
-        "kpi_average_ticket": ({}, average_ticket),
-        "kpi_category_margin": ({"product": True}, category_margin),
-        "kpi_top_products": ({"product": True}, top_products),
-        "kpi_quota_attainment": ({"salesperson": True}, quota_attainment),
-        "kpi_territory_share": ({"territory": True}, territory_share),
-        "kpi_promotion_impact": ({"promotion": True}, promotion_impact),
-        "kpi_yoy_growth": ({}, yoy_growth),
-        "kpi_customer_rfm": ({}, lambda s: customer_rfm(s, star["dim_customer"])),
-        "kpi_quarterly_seasonality": ({}, quarterly_seasonality),
+        "kpi_monthly_revenue": lambda: monthly_revenue(sales_view(star)),
+        "kpi_average_ticket": lambda: average_ticket(sales_view(star)),
+        "kpi_category_margin": lambda: category_margin(product_sales(star)),
+        "kpi_top_products": lambda: top_products(product_sales(star)),
+        "kpi_quota_attainment": lambda: quota_attainment(sales_view(star, salesperson=True)),
+        "kpi_territory_share": lambda: territory_share(sales_view(star, territory=True)),
+        "kpi_promotion_impact": lambda: promotion_impact(sales_view(star, promotion=True)),
+        "kpi_yoy_growth": lambda: yoy_growth(sales_view(star)),
+        "kpi_customer_rfm": lambda: customer_rfm(sales_view(star), star["dim_customer"]),
+        "kpi_quarterly_seasonality": lambda: quarterly_seasonality(sales_view(star)),
     }
 
 
 def report(star: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """One named report over the star, joining only the dimensions it needs."""
-    options, fn = report_views(star)[name]
-    return fn(sales_view(star, **options))
+    """One named report over the star."""
+    return report_views(star)[name]()

@@ -25,7 +25,7 @@ from starmart.config import (
 from starmart.functions.calendar import calendar_days
 from starmart.functions.stamps import ntz
 from starmart.operators.incremental import latest_per_key
-from starmart.operators.keys import bounded_broadcast, reject_reason, resolve_keys
+from starmart.operators.keys import reject_reason, resolve_keys
 from starmart.operators.merge import change_counts, insert_missing, scd2_merge, upsert
 from starmart.operators.quality import QualityError
 from starmart.plans.extract import (
@@ -276,22 +276,18 @@ def resolved_sales_lines(batch: DataFrame, dims: Mapping[str, DataFrame]) -> Dat
     """Add measures, allocations and the six surrogate keys to a batch of sales lines.
 
     Type 2 dimensions resolve to their current version; the calendar by day.
-    The calendar, territory and promotion tables are broadcast behind a row
-    count check; product, customer and salesperson joins are left to the
-    planner, which broadcasts them while they are small and shuffles (with
-    skew splitting) when they grow.
+    The joins are left to the planner, which broadcasts dimensions while they
+    are small and shuffles (with skew splitting) when they grow.
     """
     lines = allocate_header_amounts(line_measures(batch))
     current = {t: dims[t].where(F.col("is_current")) for t in ("dim_product", "dim_customer", "dim_salesperson")}
     return resolve_keys(lines, [
-        (bounded_broadcast(dims["dim_date"].select("full_date", "date_sk")), "order_date", "full_date", "date_sk"),
+        (dims["dim_date"].select("full_date", "date_sk"), "order_date", "full_date", "date_sk"),
         (current["dim_product"], "product_id", "product_id", "product_sk"),
         (current["dim_customer"], "customer_id", "customer_id", "customer_sk"),
         (current["dim_salesperson"], "salesperson_id", "salesperson_id", "salesperson_sk"),
-        (bounded_broadcast(dims["dim_territory"].select("territory_id", "territory_sk")),
-         "territory_id", "territory_id", "territory_sk"),
-        (bounded_broadcast(dims["dim_promotion"].select("promotion_id", "promotion_sk")),
-         "offer_id", "promotion_id", "promotion_sk"),
+        (dims["dim_territory"].select("territory_id", "territory_sk"), "territory_id", "territory_id", "territory_sk"),
+        (dims["dim_promotion"].select("promotion_id", "promotion_sk"), "offer_id", "promotion_id", "promotion_sk"),
     ])
 
 

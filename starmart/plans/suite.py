@@ -1,9 +1,7 @@
-"""All ten KPI reports from one scan of the warehouse, as a job scheduled after each load.
+"""All ten KPI reports, stored side by side, as a job scheduled after each load.
 
-The fact is read once and joined with every dimension into one sales view,
-which is written as a table in the warehouse folder; each report then reads
-that table instead of re-joining the star. The reports are stored side by
-side under a new run folder and summarised.
+Each report reads only the fact columns it needs. The reports are written
+under a new run folder and summarised.
 """
 
 from __future__ import annotations
@@ -20,14 +18,10 @@ from starmart.plans import kpis
 def run_report_suite(spark: SparkSession, star: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Write the ten reports under ``out_root/run=<id>/`` and return (report, rows) per report."""
     run = f"{out_root.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
-    view_path = f"{run}/_sales_view"
-    kpis.sales_view(star, product=True, salesperson=True, territory=True, promotion=True) \
-        .write.mode("errorifexists").parquet(view_path)
-    sales = spark.read.parquet(view_path)
     parts = []
-    for name, (_options, fn) in kpis.report_views(star).items():
+    for name, build in kpis.report_views(star).items():
         path = f"{run}/{name}"
-        fn(sales).write.mode("errorifexists").parquet(path)
+        build().write.mode("errorifexists").parquet(path)
         parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
     out = parts[0]

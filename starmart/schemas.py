@@ -153,14 +153,18 @@ def conform(df: DataFrame, table: str, defaults: dict[str, object] | None = None
     """Coerce ``df`` to a warehouse table's layout.
 
     Columns are cast to their declared types; a column the frame lacks takes
-    its default, or null. Casts run in ANSI mode, so a value that does not
-    fit its type fails the job instead of being cut.
+    its default, or null. A value that does not fit its type fails the job
+    instead of being cut or lost, whatever the session's ANSI setting.
     """
     defaults = defaults or {}
     cols = []
     for field in warehouse_schema(table).fields:
         if field.name in df.columns:
             value = F.col(field.name)
+            if df.schema[field.name].dataType != field.dataType:
+                fitted = value.try_cast(field.dataType)
+                told = F.concat(F.lit(f"{table}.{field.name} cannot hold "), value.cast("string"))
+                value = F.when(value.isNotNull() & fitted.isNull(), F.raise_error(told)).otherwise(fitted)
         elif field.name in defaults:
             value = F.lit(defaults[field.name])
         else:

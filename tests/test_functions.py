@@ -1,12 +1,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_days
 from starmart.functions.decimals import ratio
 from starmart.operators.incremental import changed_since, latest_per_key
 from starmart.plans.measures import allocate_header_amounts, line_measures
+from starmart.schemas import conform
 
 
 def test_calendar_attributes(spark):
@@ -68,3 +70,16 @@ def test_ratio_rounds_half_away_from_zero_and_guards_zero(spark):
         "n decimal(29,4), d decimal(29,4)")
     got = [r[0] for r in df.select(ratio("n", "d", 2, factor=100)).collect()]
     assert got == [Decimal("12.50"), Decimal("-12.50"), None, None]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_does_not_fit_its_type_fails_the_job(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        good = spark.sql("select 1L as promotion_sk, '0.25' as discount_rate")
+        assert str(conform(good, "dim_promotion").first()["discount_rate"]).startswith("0.25")
+        with pytest.raises(Exception, match="cannot hold"):
+            conform(spark.sql("select 1L as promotion_sk, '123456789' as discount_rate"), "dim_promotion").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -35,3 +35,16 @@ def test_reports_read_only_the_fact_columns_they_use(spark, data_dir):
     for scan in fact_scans:
         schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
         assert "freight" not in schema and "customer_sk" not in schema
+
+
+def test_latest_row_reads_no_column_after_the_last_one_needed(spark, data_dir):
+    plan = _plan(jobs.line_measures(spark, os.path.join(data_dir, "sf0.001")))
+    assert "unit_price_discount" in plan and "carrier_tracking" not in plan
+
+
+def test_product_reports_sum_before_they_join(spark, data_dir):
+    star = warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001")))
+    for name in ("kpi_category_margin", "kpi_top_products"):
+        plan = _plan(kpis.report(star, name))
+        join = next(line for line in plan.split("\n") if "Join" in line)
+        assert "partial_sum" in plan[plan.index(join):]
