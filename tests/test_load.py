@@ -11,7 +11,7 @@ from starmart.plans.extract import latest_sales_lines
 from starmart.plans.load import LoadStopped, incremental_warehouse_load, warehouse_tables
 from starmart.sources.tables import read_sources, sources_as_of
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.ingest import ingest_sales_lines, line_file_stream
+from starmart.streaming.ingest import ingest_sales_lines, line_file_stream, read_monthly
 
 
 def _files(folder):
@@ -133,12 +133,18 @@ def test_streamed_fact_survives_restart_and_repeats(spark, data_dir, scratch):
     checkpoint = os.path.join(scratch, "checkpoint")
     publish(0, "a"); publish(1, "b")
     q = ingest_sales_lines(spark, line_file_stream(spark, drops, files_per_batch=1), sources, wh, checkpoint,
-                           STANDARD_LOAD_TS)
+                           STANDARD_LOAD_TS, keep_monthly=False)
     q.awaitTermination()
     publish(2, "c"); publish(0, "d")
     q = ingest_sales_lines(spark, line_file_stream(spark, drops, files_per_batch=1), sources, wh, checkpoint,
-                           STANDARD_LOAD_TS)
+                           STANDARD_LOAD_TS, keep_monthly=False)
     q.awaitTermination()
+    # The monthly table was never written, as after a stop; a batch without news makes up for it.
+    publish(1, "e")
+    ingest_sales_lines(spark, line_file_stream(spark, drops), sources, wh, checkpoint, STANDARD_LOAD_TS).awaitTermination()
+    months = wh.fact().groupBy(F.year("order_month").alias("year"), F.month("order_month").alias("month")).agg(
+        F.sum("net_revenue").cast("decimal(29,4)").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    assert months.count() and sorted(read_monthly(wh).collect()) == sorted(months.select("year", "month", "revenue", "orders").collect())
     cols = ["line_id", "order_id", "quantity", "unit_price", "net_revenue", "margin"]
     streamed = wh.fact().select(*cols)
     batch = jobs.load_fact_sales(spark, sf).select(*cols)
