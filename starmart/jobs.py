@@ -30,7 +30,7 @@ from starmart.functions.decimals import SUM
 from starmart.functions.stamps import ntz
 from starmart.operators.incremental import changed_since, latest_per_key
 from starmart.operators.quality import check_columns as column_violations
-from starmart.plans import extract, kpis, reports
+from starmart.plans import analysis, extract, kpis, reports
 from starmart.plans.load import (
     LoadStopped, incremental_warehouse_load as run_load, resolved_sales_lines, warehouse_tables,
 )
@@ -43,6 +43,9 @@ from starmart.sources.warehouse import path_exists, Warehouse
 SCAN_MARK = datetime(2013, 1, 1)
 LINE_SCAN_MARK = datetime(2013, 6, 30)
 
+# Versions that are still current count their days up to this date.
+HISTORY_AS_OF = date(2018, 1, 1)
+
 CALENDAR_COLUMNS = ("date_sk", "full_date", "year", "quarter", "month", "month_name", "iso_week", "day", "day_name",
                     "is_weekend")
 
@@ -257,6 +260,16 @@ def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return d.where("is_current").select("customer_id", "full_name", "customer_type", "country", "valid_from")
 
 
+def dimension_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions per product, customer and salesperson after the history load, with the days each was current."""
+    first, second = (F.lit(x.date().isoformat()).cast("date") for x in (HISTORY_FIRST_LOAD_TS, STANDARD_LOAD_TS))
+    return reports.version_history(_star(history_warehouse(spark, source_dir)), {
+        # Products are valid from their sell start, so their change stamp tells the batch.
+        "dim_product": F.when(F.col("changed_at") > ntz(HISTORY_CUT), second).otherwise(first),
+        "dim_customer": F.col("valid_from"), "dim_salesperson": F.col("valid_from"),
+    }, HISTORY_AS_OF)
+
+
 # ---------------------------------------------------------------- fact
 def resolve_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line's natural keys that resolve against the standard load's dimensions; null otherwise."""
@@ -474,6 +487,22 @@ def kpi_customer_rfm_all_versions(spark: SparkSession, source_dir: str) -> DataF
     return kpis.customer_rfm_all_versions(kpis.sales_view(star), star["dim_customer"])
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many order again in each later month, and their revenue."""
+    return analysis.cohort_retention(_star(standard_warehouse(spark, source_dir)))
+
+
+def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers paid against the list prices in force when they ordered, per year and category."""
+    products = read_sources(spark, source_dir, ("product",))["product"]
+    return analysis.price_realization(_star(standard_warehouse(spark, source_dir)), products)
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in one order, and how much more often than by chance."""
+    return analysis.product_affinity(_star(standard_warehouse(spark, source_dir)))
+
+
 def allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header freight and tax against their allocation to fact lines, per order."""
     wh = standard_warehouse(spark, source_dir)

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB) stating what jobs return, one file per result, named for what it computes.
 
 Each statement reads the source tables registered as views under their own
-names. ``JOB_SQL`` maps a job in ``starmart.jobs`` to its file.
+names. ``JOB_SQL`` maps a job in ``starmart.jobs`` to its file. A file may read
+``{standard_fact}``, the statement of the file of that name.
 """
 
 from __future__ import annotations
@@ -64,10 +65,18 @@ JOB_SQL = {
     "read_watermark": "marks_after_first_step",
     "advance_watermark": "control_after_history",
     "check_columns": "column_rule_violations",
+    "customer_cohort_retention": "cohort_retention",
+    "price_realization": "price_realization",
+    "product_affinity": "product_affinity",
 }
 
 
+def _text(name: str) -> str:
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), name + ".sql"), encoding="utf-8") as f:
+        return f.read()
+
+
 def statement(job: str) -> str:
     """The reference SQL of ``job``."""
-    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), JOB_SQL[job] + ".sql"), encoding="utf-8") as f:
-        return f.read()
+    text = _text(JOB_SQL[job])
+    return text.replace("{standard_fact}", f"({_text('standard_fact')})") if "{standard_fact}" in text else text

@@ -35,3 +35,17 @@ def test_report_suite_stores_each_report_unchanged(spark, data_dir):
         direct = kpis.report(star, name)
         assert stored.count() == row["rows"] == direct.count()
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def test_version_history_covers_every_day(spark, data_dir):
+    rows = jobs.dimension_version_history(spark, os.path.join(data_dir, "sf0.001")).collect()
+    keys = {}
+    for row in rows:
+        keys.setdefault((row.dimension, row.natural_key), []).append(row)
+    assert {key[0] for key in keys} == {"dim_product", "dim_customer", "dim_salesperson"}
+    assert any(len(versions) > 1 for versions in keys.values())
+    for versions in keys.values():
+        versions.sort(key=lambda row: row.version)
+        assert [row.version for row in versions] == list(range(1, versions[0].versions + 1))
+        assert [row.closed_on is None for row in versions] == [False] * (len(versions) - 1) + [True]
+        assert sum(row.days_current for row in versions) == (jobs.HISTORY_AS_OF - versions[0].opened_on).days
