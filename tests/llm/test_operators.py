@@ -130,6 +130,25 @@ def test_templates_catch_other_values_but_not_inconsistent_ones(spark):
     assert kept.count() == len(texts) - 3 and set(kept.columns) == set(frame(spark, texts).columns)
 
 
+def test_questions_are_found_with_words_put_in_or_changed(spark):
+    # All questions are made up.
+    asked = "On monday morning Alice buys three bags of ripe apples at the old market and then walks slowly home along the river."
+    short = "Why does warm air rise over the open sea at night in late summer?"
+    brief = "why do cats always land on their feet"
+    texts = [
+        asked.replace("Alice", "Mary Ann"),
+        asked.replace("bags of", "bags full of"),
+        short.replace("open", "cold"),
+        brief.replace("always", "mostly"),
+        "Tell me: define osmosis briefly. Thanks",
+        "We talk of ripe apples at the old market and of warm air over the land",
+        f"Hello {asked} Yes",
+    ]
+    items = spark.createDataFrame(enumerate([asked, short, brief, "define osmosis briefly."]), "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in decontaminate.leaks(frame(spark, texts), items).collect()}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (6, 0)}
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i, 40) + (" click here!!! $$$ win" * 5 if i % 2 else "") for i in range(200)] + ODD
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(0, 150)], "doc_id long, quality int")
