@@ -1,7 +1,8 @@
 """Substring deduplication by sliding spans of sentences.
 
 From every sentence on, the shortest run of at least `SENTENCES` sentences and
-`WORDS` words is hashed; a sentence of `LONG` words is a run by itself. Runs are joined over all documents,
+`WORDS` words is hashed; a sentence of `LONG` words is a run by itself, and so is a document's last
+sentence from `WORDS` words on, which may be its only one. Runs are joined over all documents,
 and the sentences of every repeated run are removed except where it occurs first, by
 `doc_id` and place. As a run's end depends on nothing after it, a passage gives the
 same runs wherever it stands.
@@ -36,11 +37,12 @@ def _spans(words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     closes[words.bounds[1:][words.counts > 0] - 1] = True
     ends = np.flatnonzero(closes) + 1
     begins = np.concatenate([[0], ends[:-1]])
-    several = np.minimum(np.arange(len(ends)) + SENTENCES - 1, len(ends) - 1)
-    enough = np.maximum(several, np.minimum(np.searchsorted(ends, begins + WORDS), len(ends) - 1))
-    stop = np.where(ends - begins >= LONG, ends, ends[enough])
     text = np.searchsorted(words.bounds, begins, side="right") - 1
-    whole = (stop <= words.bounds[text + 1]) & (stop - begins >= WORDS)
+    last = np.searchsorted(ends, words.bounds[text + 1])
+    several = np.arange(len(ends)) + SENTENCES - 1
+    enough = np.minimum(np.maximum(several, np.searchsorted(ends, begins + WORDS)), last)
+    stop = np.where(ends - begins >= LONG, ends, ends[enough])
+    whole = stop - begins >= WORDS
     begins, stop = begins[whole], stop[whole]
     return begins, stop, tokens.run_hashes(words.hashes, begins, stop)
 

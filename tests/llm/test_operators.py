@@ -180,6 +180,14 @@ def test_repeated_passages_go_but_their_first_place_stays(spark):
     assert rows[0].text is None and rows[5].text == "" and rows[4].text == texts[4]
 
 
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_repeats_do_not_depend_on_partitions(spark, partitions):
+    single, closing = f"{prose(100, 25)}.", f"{prose(101, 30)}."
+    texts = [single, f"{prose(102, 30)}. {closing}", single, f"{prose(103, 30)}. {closing}", "too short.", "too short.", prose(104, 50)]
+    rows = {x.doc_id: x for x in sentence_spans.deduplicate(frame(spark, texts).repartition(partitions, "doc_id")).collect()}
+    assert [rows[i].removed_words for i in range(len(texts))] == [0, 0, 25, 30, 0, 0, 0]
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     payloads = ["é" * 40_000, None, "a WARC/1.0\r\nb\r\n\r\nWARC/1.0\r\n", "é" * 40_000, "", "\r\n\r\n", "z" * 999, "z" * 999]
     pages = spark.createDataFrame([(i, "u", x) for i, x in enumerate(payloads)], "page_id long, url string, html string")
