@@ -1,11 +1,12 @@
 """Substring deduplication by sliding spans of sentences.
 
-From every sentence on, the shortest run of at least `SENTENCES` sentences and
-`WORDS` words is hashed; a sentence of `LONG` words is a run by itself, and so is a document's last
-sentence from `WORDS` words on, which may be its only one. Runs are joined over all documents,
-and the sentences of every repeated run are removed except where it occurs first, by
-`doc_id` and place. As a run's end depends on nothing after it, a passage gives the
-same runs wherever it stands.
+For every sentence, the shortest run of at least `SENTENCES` sentences and `WORDS` words
+that starts with it is hashed, and the shortest that ends with it. A sentence of `LONG`
+words is a run by itself too, and so is a document's last sentence from `WORDS` words on,
+which may be its only one. Runs are joined over all documents, and the sentences of every
+repeated run are removed except where it occurs first, by `doc_id` and place. As the runs
+inside a passage depend on nothing around it, they are the same wherever it stands, and
+they reach from its first sentence to its last.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 def _spans(words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, word after the last, and hash of the run from each sentence on."""
+    """First word, word after the last, and hash of every run."""
     count = len(words.hashes)
     if not count:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -38,13 +39,19 @@ def _spans(words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.flatnonzero(closes) + 1
     begins = np.concatenate([[0], ends[:-1]])
     text = np.searchsorted(words.bounds, begins, side="right") - 1
+    first = np.searchsorted(begins, words.bounds[text])
     last = np.searchsorted(ends, words.bounds[text + 1])
-    several = np.arange(len(ends)) + SENTENCES - 1
-    enough = np.minimum(np.maximum(several, np.searchsorted(ends, begins + WORDS)), last)
-    stop = np.where(ends - begins >= LONG, ends, ends[enough])
-    whole = stop - begins >= WORDS
-    begins, stop = begins[whole], stop[whole]
-    return begins, stop, tokens.run_hashes(words.hashes, begins, stop)
+    here = np.arange(len(ends))
+    onward = np.minimum(np.maximum(here + SENTENCES - 1, np.searchsorted(ends, begins + WORDS)), last)
+    back = np.minimum(here - SENTENCES + 1, np.searchsorted(begins, ends - WORDS, side="right") - 1)
+    closed = back >= first
+    long = ends - begins >= LONG
+    begins, stops = (
+        np.concatenate(x)
+        for x in ((begins, begins[back[closed]], begins[long]), (ends[onward], ends[closed], ends[long]))
+    )
+    begins, stops = np.divmod(np.unique((begins * (count + 1) + stops)[stops - begins >= WORDS]), count + 1)
+    return begins, stops, tokens.run_hashes(words.hashes, begins, stops)
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -180,6 +180,14 @@ def test_repeated_passages_go_but_their_first_place_stays(spark):
     assert rows[0].text is None and rows[5].text == "" and rows[4].text == texts[4]
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    # After a long sentence, and where the last sentences are short.
+    passages = [f"{prose(70, 45)}. {prose(71, 12)}.", f"{prose(72, 30)}. {prose(74, 3)}. {prose(75, 4)}."]
+    texts = [f"{prose(80 + i, 30)}. {passages[i % 2]} {prose(90 + i, 30)}." for i in range(4)]
+    rows = {x.doc_id: x for x in sentence_spans.deduplicate(frame(spark, texts).coalesce(1)).collect()}
+    assert [rows[i].removed_words for i in range(4)] == [0, 0, 57, 37]
+
+
 @pytest.mark.parametrize("partitions", [1, 12])
 def test_repeats_do_not_depend_on_partitions(spark, partitions):
     single, closing = f"{prose(100, 25)}.", f"{prose(101, 30)}."
