@@ -35,7 +35,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say how many words of each document the mix takes, and from which slot on."""
+    """Take documents, or their first words, as often as brings the sources to their target weights."""
     return mixing.mixed_documents(docs)
 
 

@@ -30,11 +30,12 @@ _MOST_SLOTS = 1 << 20
 _LEAST_BLOCK = 64
 _SLOTS_PER_CHUNK = 1 << 12
 _CHUNK_BITS = 10
+_SPACE, _NO_SPACE = "[\\x20\\x09-\\x0D]", "[^\\x20\\x09-\\x0D]"
 
 
 def word_count(text: Column) -> Column:
     """Number of words of a text, split at ASCII spaces; null texts have none."""
-    return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"{_NO_SPACE}+")), F.lit(0)).cast("long")
 
 
 def targets(
@@ -118,7 +119,7 @@ def mix(
     Returns two tables. The first has a row per document: `doc_id`, `source`, `size`
     (words), `source_size` and `target` (words wanted of its source). The second is
     the mix: a row for each stretch of a document in a slot, with `doc_id`, `slot`,
-    `pass` (0 for the first use of the document), `first_word` and `words`. Documents
+    `size`, `pass` (0 for the first use of the document), `first_word` and `words`. Documents
     without words take no part in it. A source gives its target, rounded to words.
     One row per source is kept on Spark's driver.
     """
@@ -150,7 +151,7 @@ def mix(
     begin = F.greatest("_from", F.col("_rank") * block)
     stop = F.least("_to", (F.col("_rank") + 1) * block)
     mixed = parts.join(schedule(spark, whole, block), ["_source", "_rank"]).select(
-        "doc_id", "slot", "pass", (begin - F.col("_from")).alias("first_word"), (stop - begin).alias("words")
+        "doc_id", "slot", "size", "pass", (begin - F.col("_from")).alias("first_word"), (stop - begin).alias("words")
     )
     return known.select("doc_id", "source", "size", "source_size", "target"), mixed
 
@@ -165,12 +166,21 @@ def words_taken(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents with `taken`, the words the mix takes of each, and `first_slot`, where it first does.
+    """The mix as documents: a row for each use of a document, with its text as far as the mix takes it.
 
-    Documents that the mix leaves out keep their row, with 0 and null.
+    Added are `pass` (0 for the first use), `slot` (where the use begins; the order of the
+    mix) and `words` (taken). Documents that the mix leaves out have no row. `doc_id` must be unique.
     """
     _, mixed = mix(documents)
-    used = mixed.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
-    return documents.join(used, "doc_id", "left").select(
-        *documents.columns, F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "first_slot"
+    uses = mixed.groupBy(F.col("doc_id").alias("_doc_id"), "pass").agg(
+        F.min("slot").alias("slot"), F.sum("words").alias("words"), F.first("size").alias("_size")
+    )
+    # A use starts with the first word, and only a source's last use ends before the document does.
+    words = F.regexp_extract_all("text", F.lit(f"{_SPACE}*{_NO_SPACE}+"), F.lit(0))
+    start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < F.col("_size"), start).otherwise(F.col("text"))
+    return (
+        documents.join(uses, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+        .withColumn("text", text)
+        .select(*documents.columns, "pass", "slot", "words")
     )

@@ -89,6 +89,20 @@ def test_sources_reach_their_targets(spark):
     assert sorted(rows) == sorted(again)
 
 
+def test_the_mix_holds_the_words_it_takes(spark):
+    texts = [*ODD, *[f" {prose(i, 50 + i)}\n" for i in range(60)]]
+    documents = frame(spark, texts, ["b" if i % 4 else "a" for i in range(len(texts))])
+    taken = {x.doc_id: x.taken for x in mixing.words_taken(documents).collect()}
+    rows = mixing.mixed_documents(documents).collect()
+    held = dict.fromkeys(taken, 0)
+    for row in rows:
+        assert texts[row.doc_id].startswith(row.text) and len(WORD.findall(row.text)) == row.words > 0
+        held[row.doc_id] += row.words
+    assert held == taken and 0 in taken.values()
+    assert len({(x.doc_id, x["pass"]) for x in rows}) == len(rows) > len({x.doc_id for x in rows})
+    assert any(x.text != texts[x.doc_id] for x in rows)
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.targets({"a": 10, "b": 100, None: 100}) == {"a": 20.0, "b": pytest.approx(295 * 2 / 3), None: pytest.approx(295 / 3)}
 
