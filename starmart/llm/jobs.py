@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.config import work_root
 from starmart.llm import (
+    collocations,
     decontaminate,
+    host_rules,
     jaccard_join,
     katz,
     language,
@@ -112,3 +114,14 @@ def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms for personal data, and how many were put in."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(documents, pseudonym_key(spark), count="n_replaced")
+
+
+def judge_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document by quality rules, and whether it is kept given its host's record."""
+    return host_rules.judge(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of up to five words that occur most above chance."""
+    return collocations.mine(table(spark, folder, "documents"))
