@@ -99,10 +99,16 @@ def parse(documents: DataFrame) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "owned").agg(F.count("*").alias("times"))
 
 
-def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Phrases of the given sizes with their occurrences, summed up within each part of a batch.
+def _marked(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = keys >> np.uint64(64 - _BITS)
+    return (known[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+
 
-    `known` maps the frequent phrases of one word, or of two words if `sizes` start at 3.
+def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndarray | None = None, spell: bool = False) -> Iterator[pa.RecordBatch]:
+    """Keys of the phrases of the given sizes and their occurrences, summed up within each part of a batch.
+
+    `known` marks the frequent phrases one word shorter than the first of `sizes`. With `spell`, it marks
+    those to return, with their language and words in place of occurrences.
     """
     for batch in batches:
         at = 0
@@ -115,56 +121,56 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndar
             ending = np.append(words.data, _BREAK)[words.ends] == _BREAK
             ending[words.bounds[1:] - 1] = True
             stop = _next(np.flatnonzero(ending), here, count) + 1
-            if known is not None:
-                unit = sizes[0] - 1
-                rare = np.flatnonzero(~_marked(known, tokens.window_hashes(words.hashes, unit)))
-                stop = np.minimum(stop, _next(rare, here, count) + unit - 1)
-            lang = pa.array(rows["lang"]).dictionary_encode().indices.to_numpy().astype(np.uint64)
+            lang = rows["lang_key"].to_numpy().view(np.uint64)[chunk]
+            keys = lambda size: tokens.mix(tokens.window_hashes(words.hashes, size) ^ lang[: max(count - size + 1, 0)])
+            if known is not None and not spell:
+                shorter = sizes[0] - 1
+                rare = np.flatnonzero(~_marked(known, keys(shorter)))
+                stop = np.minimum(stop, _next(rare, here, count) + shorter - 1)
             times = rows["times"].to_numpy()
             for size in sizes:
                 begins = np.flatnonzero(owned & (here + size <= stop))
-                keys = tokens.window_hashes(words.hashes, size)[begins] ^ tokens.mix(lang[chunk[begins]])
-                _, one, group = np.unique(keys, return_index=True, return_inverse=True)
-                sums = np.zeros(len(one), np.int64)
-                np.add.at(sums, group, times[chunk[begins]])
-                begins = begins[one]
-                phrases = _strings(words.data, words.starts[begins], words.ends[begins + size - 1])
-                yield pa.RecordBatch.from_arrays([rows["lang"].take(pa.array(chunk[begins])), phrases, pa.array(sums)], names=["lang", "phrase", "times"])
-
-
-def _marked(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = hashes >> np.uint64(64 - _BITS)
-    return (known[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _map_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = tokens.window_hashes(tokens.split_words(batch["phrase"]).hashes, size)[::size]
-        places = hashes >> np.uint64(64 - _BITS)
-        bits = np.uint64(1) << (places & np.uint64(63))
-        yield pa.RecordBatch.from_arrays([pa.array((places >> np.uint64(6)).astype(np.int64)), pa.array(bits.view(np.int64))], names=["place", "bits"])
-
-
-def _map(phrases: DataFrame, size: int) -> np.ndarray:
-    """Mark phrases of `size` words in a bitmap; at most 2**20 rows of it reach the driver."""
-    rows = phrases.select("phrase").mapInArrow(partial(_map_rows, size=size), "place long, bits long")
-    found = rows.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+                found = keys(size)[begins]
+                if spell:
+                    asked = _marked(known, found)
+                    begins, found = begins[asked], found[asked]
+                found, one, group = np.unique(found, return_index=True, return_inverse=True)
+                key = pa.array(found.view(np.int64))
+                if spell:
+                    begins = begins[one]
+                    phrases = _strings(words.data, words.starts[begins], words.ends[begins + size - 1])
+                    yield pa.RecordBatch.from_arrays([key, rows["lang"].take(pa.array(chunk[begins])), phrases], names=["key", "lang", "phrase"])
+                else:
+                    sums = np.zeros(len(one), np.int64)
+                    np.add.at(sums, group, times[chunk[begins]])
+                    yield pa.RecordBatch.from_arrays([key, pa.array(sums)], names=["key", "times"])
+
+
+def _map(found: DataFrame) -> np.ndarray:
+    """Mark phrases in a bitmap by their key; at most 2**20 rows of it reach the driver."""
+    place = F.shiftrightunsigned("key", 64 - _BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int))")
+    rows = found.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     known = np.zeros(2 ** (_BITS - 6), np.uint64)
-    known[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    known[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return known
 
 
 def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
-    """Every phrase of 1 to `LONGEST` words that occurs `least` times or more: `lang`, `phrase`, `size`, `times`."""
-    out = known = None
+    """Every phrase of 1 to `LONGEST` words that occurs `least` times or more: `lang`, `phrase`, `size`, `times`.
+
+    Phrases are told apart by 64-bit hashes; only the frequent ones are spelled out, in a last reading.
+    """
+    chunks = chunks.withColumn("lang_key", F.xxhash64("lang"))
+    frequent = known = None
     for sizes in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        rows = chunks.mapInArrow(partial(_phrase_rows, sizes=sizes, known=known), "lang string, phrase string, times long")
-        counts = rows.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-        found = stored(counts.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), "phrases")
-        out = found if out is None else out.unionByName(found)
-        if sizes[-1] < LONGEST:
-            known = _map(found, sizes[0])
-    return out
+        rows = chunks.mapInArrow(partial(_phrase_rows, sizes=sizes, known=known), "key long, times long")
+        found = stored(rows.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least), "phrases")
+        frequent = found if frequent is None else frequent.unionByName(found)
+        known = _map(found) if sizes[-1] < LONGEST else None
+    spell = partial(_phrase_rows, sizes=range(1, LONGEST + 1), known=_map(frequent), spell=True)
+    words = chunks.mapInArrow(spell, "key long, lang string, phrase string").distinct()
+    return stored(frequent.join(words, "key").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), "phrases")
 
 
 def mine(documents: DataFrame, least: int = 100, absorbed: int = 100, top: int = 2000) -> DataFrame:
