@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from starmart.config import work_root
 
-# Natural keys are grouped into buckets of this many consecutive values; a
-# bucket is the unit in which new keys are numbered.
-KEY_BUCKET = 65536
+# monotonically_increasing_id() holds a row's place in its task below this bit, the task's number above.
+_TASK_BIT = 33
 
 
-def assign_keys(df: DataFrame, sk: str, bucket_key: Column | str, order: list[Column | str],
-                start_after: int = 0) -> DataFrame:
+def assign_keys(df: DataFrame, sk: str, order: list[str], start_after: int = 0, folder: str | None = None) -> DataFrame:
     """Number the rows of ``df`` as ``start_after`` + 1, + 2, ... in ``order``, into column ``sk``.
 
-    The numbering is dense and depends only on the data, never on how it is
-    partitioned: rows are bucketed by ``bucket_key div KEY_BUCKET``, the small
-    table of per-bucket counts gives each bucket its offset through a running
-    sum, and a row number within the bucket finishes the key. No step sorts
-    all rows in one task; the per-bucket table has one row per bucket.
+    The numbering is dense and depends only on the data, never on how it is partitioned. Rows are sorted
+    into ranges of similar size, one task each, however sparse the keys are and however many rows one key
+    has, and written to ``folder`` with their place in their range. Each range then starts after the rows of
+    those before it. Writing first fixes the ranges, so a repeated task cannot number rows differently.
+    The result reads ``folder``, by default a new one in the session's shared folder.
     """
-    bucket_col = F.col(bucket_key) if isinstance(bucket_key, str) else bucket_key
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    staged = df.withColumn("_bucket", F.floor(bucket_col / F.lit(KEY_BUCKET)).cast("bigint"))
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    keyed = staged.join(offsets, "_bucket").withColumn(
-        sk, (F.lit(start_after) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
-    )
-    return keyed.drop("_bucket", "_offset")
+    spark = df.sparkSession
+    folder = folder or f"{work_root(spark)}/starmart/numbered/{uuid.uuid4().hex}"
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.withColumn("_place", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(folder)
+    placed = spark.read.schema(StructType([*df.schema.fields, StructField("_place", LongType())])).parquet(folder) \
+        .withColumn("_task", F.shiftright("_place", _TASK_BIT))
+    offsets, total = [], start_after
+    for row in sorted(placed.groupBy("_task").count().collect()):  # one row per task that wrote
+        offsets.append((row["_task"], total))
+        total += row["count"]
+    starts = F.broadcast(spark.createDataFrame(offsets, "_task bigint, _start bigint"))
+    place = F.col("_place").bitwiseAND((1 << _TASK_BIT) - 1)
+    return placed.join(starts, "_task").withColumn(sk, F.col("_start") + place + 1).drop("_task", "_start", "_place")
 
 
 def resolve_keys(facts: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:

@@ -23,8 +23,7 @@ def insert_missing(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, sk: str, update_cols: list[str],
-           start_after: int, key_order: list[str] | None = None,
-           touched: dict[str, Column] | None = None) -> DataFrame:
+           start_after: int, touched: dict[str, Column] | None = None, folder: str | None = None) -> DataFrame:
     """Type 1 merge of ``batch`` (one row per key) into ``target``.
 
     A key already in the target takes the batch's value for each of
@@ -32,7 +31,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, sk: str, update_cols:
     batch, not ``coalesce``), keeps every other column and its surrogate key.
     A new key is inserted whole with a fresh surrogate key after
     ``start_after``. ``touched`` gives extra column values for updated rows,
-    such as an update time.
+    such as an update time. New rows are numbered in ``folder`` (see ``assign_keys``).
     """
     touched = touched or {}
     incoming = batch.select(
@@ -52,7 +51,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, sk: str, update_cols:
             out_cols.append(F.col(c))
     kept = existing.select(*out_cols, F.when(hit, F.lit("updated")).otherwise(F.lit("kept")).alias("_change"))
     fresh = batch.join(target.select(key), key, "left_anti")
-    fresh = assign_keys(fresh, sk, key, key_order or [key], start_after)
+    fresh = assign_keys(fresh, sk, [key], start_after, folder)
     fresh = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in target.columns])
     fresh = fresh.select(*[fresh[c].cast(target.schema[c].dataType).alias(c) for c in target.columns],
                          F.lit("new").alias("_change"))
@@ -60,7 +59,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, sk: str, update_cols:
 
 
 def scd2_merge(target: DataFrame, batch: DataFrame, key: str, sk: str, order: list[str],
-               load_date: date, valid_from: Column, start_after: int) -> DataFrame:
+               load_date: date, valid_from: Column, start_after: int, folder: str | None = None) -> DataFrame:
     """Type 2 merge: close the current versions of the batch's keys and add every batch row.
 
     ``batch`` holds one row per new version, with the dimension's attributes
@@ -73,8 +72,10 @@ def scd2_merge(target: DataFrame, batch: DataFrame, key: str, sk: str, order: li
 
     The latest row per key is found with a ``max(struct)`` aggregate, which
     Spark combines on the map side, so a key with many versions is not
-    ranked inside one task.
+    ranked inside one task. The batch is numbered in ``folder`` first (see
+    ``assign_keys``), and all steps read it from there.
     """
+    batch = assign_keys(batch, sk, [key] + order, start_after, folder)
     load_day = F.lit(load_date.isoformat()).cast("date")
     ranked = batch.withColumn("_ord", F.struct(*[F.col(c) for c in order]))
     last = ranked.groupBy(key).agg(F.max("_ord").alias("_last"))
@@ -82,7 +83,6 @@ def scd2_merge(target: DataFrame, batch: DataFrame, key: str, sk: str, order: li
     versions = versions.withColumn("valid_from", valid_from) \
         .withColumn("valid_to", F.when(F.col("_top"), F.lit(None).cast("date")).otherwise(load_day)) \
         .withColumn("is_current", F.col("_top"))
-    versions = assign_keys(versions, sk, key, [key] + order, start_after)
     versions = versions.select(
         *[versions[c].cast(target.schema[c].dataType).alias(c) if c in versions.columns
           else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns],

@@ -201,7 +201,7 @@ def _pair_columns(joined: DataFrame) -> DataFrame:
         "line_id", "order_id", F.to_date("order_date").alias("order_date"), "customer_id",
         "salesperson_id", "territory_id", "product_id", "offer_id", "quantity", "unit_price",
         F.col("unit_price_discount").alias("discount"), "line_total", "standard_cost", "subtotal",
-        "freight", "tax", "changed_at", "line_modified_at",
+        "freight", "tax", "changed_at", "line_modified_at", "header_modified_at",
     )
 
 
@@ -217,19 +217,41 @@ def _product_costs(sources: Mapping[str, DataFrame]) -> DataFrame:
     return latest_per_key(sources["product"], "product_id", columns=["product_id", "standard_cost"])
 
 
-def extract_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> DataFrame:
-    """Changed order lines paired with their order header and product.
+def changed_line_pairs(sources: Mapping[str, DataFrame], mark: datetime) -> DataFrame:
+    """Changed order lines paired with their order header and product, with the stamps of both rows.
 
     Every distinct line row is paired with every distinct header row of its
     order; a pair is stamped with the later of the two stamps (a null
     ignored) and kept when that is after the mark, so a changed header
     re-emits all of its lines. Lines without a header or product drop out.
+    For an incremental mark only orders touched by a change are read.
     """
-    lines = sources["order_line"].dropDuplicates().withColumnRenamed("modified_at", "line_modified_at")
-    headers = _header_cols(sources["order_header"].dropDuplicates())
+    lines, headers = _of_changed_orders(sources, mark)
+    lines = lines.dropDuplicates().withColumnRenamed("modified_at", "line_modified_at")
+    headers = _header_cols(headers.dropDuplicates())
     pairs = lines.join(headers, "order_id", "inner").join(_product_costs(sources), "product_id", "inner")
     pairs = pairs.withColumn("changed_at", latest_stamp("line_modified_at", "header_modified_at"))
-    return _pair_columns(changed_since(pairs, "changed_at", mark)).select(*_LINE_COLS)
+    return _pair_columns(changed_since(pairs, "changed_at", mark))
+
+
+def extract_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> DataFrame:
+    """Changed order lines with the amounts and keys of their header and product (see ``changed_line_pairs``)."""
+    return changed_line_pairs(sources, mark).select(*_LINE_COLS)
+
+
+def latest_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Each line's latest row with its order's latest header, which is always among a line's changed pairs."""
+    return latest_per_key(pairs, "line_id", ["line_modified_at", "header_modified_at"])
+
+
+def _of_changed_orders(sources: Mapping[str, DataFrame], mark: datetime) -> tuple[DataFrame, DataFrame]:
+    """Line and header rows of the orders in which either changed after ``mark``."""
+    lines, headers = sources["order_line"], sources["order_header"]
+    if mark == FLOOR_MARK:
+        return lines, headers
+    orders = changed_keys([(lines, "modified_at", "order_id"), (headers, "modified_at", "order_id")], mark)
+    return (lines.join(orders, lines["order_id"] == orders["_key"], "left_semi"),
+            headers.join(orders, headers["order_id"] == orders["_key"], "left_semi"))
 
 
 def pair_latest_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -255,10 +277,5 @@ def latest_sales_lines(sources: Mapping[str, DataFrame], mark: datetime) -> Data
     pairs latest rows only (``pair_latest_lines``). For an incremental mark
     the reduction runs only over orders touched by a line or header change.
     """
-    lines = sources["order_line"]
-    headers = sources["order_header"]
-    if mark > FLOOR_MARK:
-        orders = changed_keys([(lines, "modified_at", "order_id"), (headers, "modified_at", "order_id")], mark)
-        lines = lines.join(orders, lines["order_id"] == orders["_key"], "left_semi")
-        headers = headers.join(orders, headers["order_id"] == orders["_key"], "left_semi")
+    lines, headers = _of_changed_orders(sources, mark)
     return changed_since(pair_latest_lines(lines, headers, sources["product"]), "changed_at", mark)

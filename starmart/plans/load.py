@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import (
@@ -29,8 +29,8 @@ from starmart.operators.keys import reject_reason, resolve_keys
 from starmart.operators.merge import change_counts, insert_missing, scd2_merge, upsert
 from starmart.operators.quality import QualityError
 from starmart.plans.extract import (
-    extract_customer, extract_product, extract_promotion, extract_salesperson, extract_territory,
-    latest_sales_lines,
+    changed_line_pairs, extract_customer, extract_product, extract_promotion, extract_salesperson, extract_territory,
+    latest_of_pairs,
 )
 from starmart.plans.measures import allocate_header_amounts, line_measures
 from starmart.schemas import COLUMN_RULES, DIMENSION_KEYS, WAREHOUSE_SCHEMAS, warehouse_schema
@@ -91,62 +91,53 @@ class _Ctx:
     newer_only: bool = False
 
 
-@dataclass
-class _Written:
-    table: DataFrame
-    inserted: int
-    updated: int
-    max_sk: int
-    max_new_stamp: datetime | None
-
-
-def _write_version(ctx: _Ctx, process: str, table: str, merged: DataFrame) -> _Written:
-    """Write a merge result as an unpublished version and read it back.
+def _write_version(ctx: _Ctx, table: str, merged: DataFrame) -> DataFrame:
+    """Write a merge result as an unpublished version and read it back, with each row's ``_change``.
 
-    Counts, the greatest surrogate key and the latest stamp of new rows are
-    gathered by an observation while the rows are written, so no extra pass
-    over the merge is needed.
+    Counts are taken from the files afterwards: a task that ran twice has written its rows once, which
+    counters kept while writing would not tell.
     """
-    sk = DIMENSION_KEYS[table][1]
-    extra = [F.max(sk).alias("max_sk")]
-    if "changed_at" in merged.columns:
-        extra.append(F.max(F.when(F.col("_change") == "new", F.col("changed_at"))).alias("max_new_stamp"))
-    obs = Observation(f"{table}-{ctx.run_id}")
-    counted = merged.observe(obs, *change_counts(merged), *extra)
+    schema = warehouse_schema(table).add("_change", "string")
     path = ctx.wh.table_path(table, ctx.run_id)
-    counted.drop("_change").select(*warehouse_schema(table).fieldNames()).write.mode("errorifexists").parquet(path)
-    m = obs.get
-    written = ctx.spark.read.schema(warehouse_schema(table)).parquet(path)
-    return _Written(written, int(m.get("inserted") or 0), int(m.get("updated") or 0), int(m.get("max_sk") or 0),
-                    m.get("max_new_stamp"))
+    merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+    return ctx.spark.read.schema(schema).parquet(path)
 
 
-def _check_dimension(table: str, written: DataFrame) -> None:
-    """Refuse a dimension version that breaks a column rule or a key rule.
+def _extracted(ctx: _Ctx, table: str, batch: DataFrame) -> DataFrame:
+    """Write what a process extracted to its log, so that the extract runs once, and read it back."""
+    path = ctx.wh.extract_path(table, ctx.run_id)
+    batch.write.mode("errorifexists").parquet(path)
+    return ctx.spark.read.schema(batch.schema).parquet(path)
 
-    Column rules, one current row per natural key and unique positive
-    surrogate keys are all counted in one aggregate pass: a key is repeated
-    exactly when its row count exceeds its distinct count.
+
+def _dimension_checks(table: str, written: DataFrame) -> list[tuple[str, Column]]:
+    """Counts that must be zero: broken column rules, and rows too many per natural or surrogate key.
+
+    A key is repeated exactly when its row count exceeds its distinct count.
     """
     nk, sk = DIMENSION_KEYS[table]
-    rules = [(c, limit, required) for c, limit, required in COLUMN_RULES.get(table, ())]
     current = F.col("is_current") if "is_current" in written.columns else F.lit(True)
     checks = []
-    for column, limit, required in rules:
+    for column, limit, required in COLUMN_RULES.get(table, ()):
         if required:
             checks.append((f"{column} null", F.count_if(F.col(column).isNull())))
         if limit is not None:
             checks.append((f"{column} too_long", F.count_if(F.char_length(F.col(column)) > limit)))
-    checks += [
+    return checks + [
         (f"more than one current row per {nk}",
          F.count_if(current) - F.count_distinct(F.when(current, F.col(nk)))),
         (f"{sk} repeated", F.count(F.lit(1)) - F.count_distinct(sk)),
         (f"{sk} missing or not positive", F.count_if(F.col(sk).isNull() | (F.col(sk) <= 0))),
     ]
-    counts = written.agg(*[expr.alias(f"_c{i}") for i, (_label, expr) in enumerate(checks)]).first()
+
+
+def _measure(table: str, written: DataFrame, checks: list[tuple[str, Column]], *more: Column) -> Row:
+    """Insert and update counts of a written version, with ``more``, in one pass that refuses broken rules."""
+    counts = written.agg(*change_counts(written), *more, *[e.alias(f"_c{i}") for i, (_l, e) in enumerate(checks)]).first()
     problems = [f"{label} x{counts[f'_c{i}']}" for i, (label, _e) in enumerate(checks) if counts[f"_c{i}"]]
     if problems:
         raise QualityError(f"{table}: " + ", ".join(problems))
+    return counts
 
 
 def _max_sk(state_row: dict) -> int:
@@ -188,40 +179,35 @@ def load_calendar(ctx: _Ctx, on_publish=None) -> ProcessResult:
     if days.join(target.select("full_date"), "full_date", "left_anti").isEmpty():
         return _keep(ctx, PROCESS_CALENDAR, on_publish)
     merged = insert_missing(target, days, "full_date")
-    w = _write_version(ctx, PROCESS_CALENDAR, "dim_date", merged)
-    prev = ctx.state[PROCESS_CALENDAR]
-    if w.inserted == 0:
-        return _publish(ctx, PROCESS_CALENDAR, 0, 0, prev["mark"] or FLOOR_MARK, 0, table_run=prev["table_run"],
-                        on_publish=on_publish)
-    counts = w.table.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("full_date").alias("days"),
-                         F.count_distinct("date_sk").alias("keys")).first()
-    if not counts["n"] == counts["days"] == counts["keys"]:
-        raise QualityError("dim_date: repeated day")
-    return _publish(ctx, PROCESS_CALENDAR, w.inserted, 0, prev["mark"] or FLOOR_MARK, 0, on_publish=on_publish)
+    written = _write_version(ctx, "dim_date", merged)
+    counts = _measure("dim_date", written, _dimension_checks("dim_date", written))
+    return _publish(ctx, PROCESS_CALENDAR, counts["inserted"], 0, ctx.state[PROCESS_CALENDAR]["mark"] or FLOOR_MARK, 0,
+                    on_publish=on_publish)
 
 
 def _scd1(ctx: _Ctx, process: str, table: str, batch: DataFrame, update_cols: list[str],
           on_publish=None) -> ProcessResult:
     nk, sk = DIMENSION_KEYS[table]
-    prev = ctx.state[process]
-    latest = latest_per_key(batch, nk, "modified_at")
+    latest = latest_per_key(_extracted(ctx, table, batch), nk, "modified_at")
     batch_max = latest.agg(F.max("modified_at")).first()[0]
     if batch_max is None:
         return _keep(ctx, process, on_publish)
-    target = ctx.wh.read(table, ctx.state)
-    merged = upsert(target, latest.drop("modified_at"), nk, sk, update_cols, _max_sk(prev))
+    merged = upsert(ctx.wh.read(table, ctx.state), latest.drop("modified_at"), nk, sk, update_cols,
+                    _max_sk(ctx.state[process]), folder=f"{ctx.wh.stage_path(table, ctx.run_id)}/numbered")
     return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
 
 
-def _finish_dimension(ctx: _Ctx, process: str, table: str, merged: DataFrame, batch_max, on_publish):
+def _finish_dimension(ctx: _Ctx, process: str, table: str, merged: DataFrame, batch_max: datetime, on_publish):
     """Write, check and publish a dimension version; an unchanged table keeps its published version."""
     prev = ctx.state[process]
-    w = _write_version(ctx, process, table, merged)
-    mark = _advance(prev["mark"], batch_max if batch_max is not None else w.max_new_stamp)
-    if w.inserted == 0 and w.updated == 0:
-        return _publish(ctx, process, 0, 0, mark, _max_sk(prev), table_run=prev["table_run"], on_publish=on_publish)
-    _check_dimension(table, w.table)
-    return _publish(ctx, process, w.inserted, w.updated, mark, max(w.max_sk, _max_sk(prev)), on_publish=on_publish)
+    written = _write_version(ctx, table, merged)
+    counts = _measure(table, written, _dimension_checks(table, written), F.max(DIMENSION_KEYS[table][1]).alias("max_sk"))
+    changed = counts["inserted"] or counts["updated"]
+    result = _publish(ctx, process, counts["inserted"], counts["updated"], _advance(prev["mark"], batch_max),
+                      max(counts["max_sk"] or 0, _max_sk(prev)), table_run=None if changed else prev["table_run"],
+                      on_publish=on_publish)
+    remove_own_output(ctx.spark, ctx.wh.stage_path(table, ctx.run_id))
+    return result
 
 
 def load_territory(ctx: _Ctx, on_publish=None) -> ProcessResult:
@@ -240,12 +226,13 @@ def load_promotion(ctx: _Ctx, on_publish=None) -> ProcessResult:
 def _scd2(ctx: _Ctx, process: str, table: str, batch: DataFrame, order: list[str], valid_from,
           on_publish=None) -> ProcessResult:
     nk, sk = DIMENSION_KEYS[table]
-    prev = ctx.state[process]
-    if batch.isEmpty():
+    batch = _extracted(ctx, table, batch)
+    batch_max = batch.agg(F.max("changed_at")).first()[0]
+    if batch_max is None:
         return _keep(ctx, process, on_publish)
-    target = ctx.wh.read(table, ctx.state)
-    merged = scd2_merge(target, batch, nk, sk, order, ctx.load_ts.date(), valid_from, _max_sk(prev))
-    return _finish_dimension(ctx, process, table, merged, None, on_publish)
+    merged = scd2_merge(ctx.wh.read(table, ctx.state), batch, nk, sk, order, ctx.load_ts.date(), valid_from,
+                        _max_sk(ctx.state[process]), folder=f"{ctx.wh.stage_path(table, ctx.run_id)}/numbered")
+    return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
 
 
 def load_product(ctx: _Ctx, on_publish=None) -> ProcessResult:
@@ -297,9 +284,9 @@ REQUIRED_FACT_KEYS = [("date_sk", "date"), ("product_sk", "product"), ("customer
 def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> ProcessResult:
     """Upsert the sales fact on line_id, one month partition at a time.
 
-    The batch is resolved and written once as a staged table (cutting the
-    lineage of the extract) until the control row is written; rejected lines
-    go to a side table with their reason. Matches are found by line_id across
+    The extract is written once to the process's log. Its latest pairs are
+    resolved and staged until the control row is written; rejected lines
+    go to a side table with their reason and stamp. Matches are found by line_id across
     all months; every month holding a matched or new line is written anew in
     this run's folder. The new version is a list of months and the runs that
     wrote them, published by the control row: until then the previous version
@@ -310,17 +297,15 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     mark = prev["mark"] or FLOOR_MARK
     dims = {t: wh.read(t, ctx.state) for t in DIMENSION_KEYS}
     if batch is None:
-        batch = latest_sales_lines(ctx.sources, mark)
+        batch = latest_of_pairs(_extracted(ctx, "fact_sales", changed_line_pairs(ctx.sources, mark)))
     resolved = resolved_sales_lines(batch, dims).withColumn("reason", reject_reason(REQUIRED_FACT_KEYS))
     stage_root = wh.stage_path("fact_sales", ctx.run_id)
-    resolved_path = f"{stage_root}/resolved"
-    resolved.write.mode("errorifexists").parquet(resolved_path)
-    staged_lines = spark.read.parquet(resolved_path)
-    staged_lines.where(F.col("reason").isNotNull()).select("line_id", "order_id", "reason") \
+    resolved.write.mode("errorifexists").parquet(f"{stage_root}/resolved")
+    staged_lines = spark.read.parquet(f"{stage_root}/resolved")
+    staged_lines.where(F.col("reason").isNotNull()).select("line_id", "order_id", "reason", "changed_at") \
         .write.mode("errorifexists").parquet(wh.rejects_path(ctx.run_id))
     accepted = staged_lines.where(F.col("reason").isNull()).drop("reason")
 
-    fact_run = prev["table_run"]
     fact = wh.read("fact_sales", ctx.state)
     # Stored lines matching the batch: a semi join keeps the fact side to its hits, so an
     # incremental batch never shuffles the whole fact; the hits are then joined back.
@@ -337,67 +322,55 @@ def load_fact(ctx: _Ctx, on_publish=None, batch: DataFrame | None = None) -> Pro
     touched = probe.groupBy("order_month").agg(F.max("changed_at").alias("_max")).collect()
     months = [r["order_month"] for r in touched]
     batch_max = max((r["_max"] for r in touched if r["_max"] is not None), default=None)
-    if not months:
-        return _publish(ctx, PROCESS_FACT, 0, 0, _advance(mark, batch_max), _max_sk(prev),
-                        table_run=fact_run, on_publish=on_publish)
-
-    existing = fact.where(F.col("order_month").isin(months))
-    start_after = max(_max_sk(prev), existing.agg(F.max("sale_sk")).first()[0] or 0)
-    load_time = ntz(ctx.load_ts)
-    incoming = probe.drop("_stored_month", "_stored_line_mod") \
-        .withColumn("loaded_at", load_time).withColumn("updated_at", load_time)
-    incoming = incoming.select(*[c for c in fact.columns if c in incoming.columns])
-    merged = upsert(existing, incoming, "line_id", "sale_sk", FACT_UPDATE_COLS, start_after,
-                    key_order=["line_id"], touched={"updated_at": load_time})
-
-    obs = Observation(f"fact-{ctx.run_id}")
-    merged = merged.observe(obs, *change_counts(merged), F.max("sale_sk").alias("max_sk"))
-    path = wh.table_path("fact_sales", ctx.run_id)
-    # Rebalancing keeps a month's rows together only as far as files of a good size allow.
-    merged.drop("_change").select(*warehouse_schema("fact_sales").fieldNames()) \
-        .hint("rebalance", "order_month").sortWithinPartitions("order_month", "date_sk", "line_id") \
-        .write.mode("errorifexists").partitionBy("order_month").parquet(path)
-    metrics = obs.get
-    _check_fact(spark.read.schema(warehouse_schema("fact_sales")).parquet(path), dims)
-    wh.write_fact_months(ctx.run_id, wh.fact_months(fact_run) | {month: ctx.run_id for month in months})
-    max_sk = max(start_after, int(metrics.get("max_sk") or 0))
-    result = _publish(ctx, PROCESS_FACT, int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0),
-                      _advance(mark, batch_max), max_sk, on_publish=on_publish)
-    result.months = months
+    if months:
+        incoming = fact_rows(probe.drop("_stored_month", "_stored_line_mod"), ctx.load_ts)
+        merged = upsert(fact.where(F.col("order_month").isin(months)), incoming, "line_id", "sale_sk", FACT_UPDATE_COLS,
+                        _max_sk(prev), touched={"updated_at": ntz(ctx.load_ts)}, folder=f"{stage_root}/numbered")
+        counts = write_fact_months(wh, ctx.run_id, prev["table_run"], merged, months)
+        result = _publish(ctx, PROCESS_FACT, counts["inserted"], counts["updated"], _advance(mark, batch_max),
+                          max(_max_sk(prev), counts["max_sk"]), on_publish=on_publish)
+        result.months = months
+    else:
+        result = _keep(ctx, PROCESS_FACT, on_publish)
     remove_own_output(spark, stage_root)
     return result
 
 
-def _check_fact(staged: DataFrame, dims: Mapping[str, DataFrame]) -> None:
-    """Refuse fact rows with a missing required key, a repeated line or a dangling reference.
+def fact_rows(lines: DataFrame, load_ts: datetime) -> DataFrame:
+    """Resolved lines as new fact rows: the fact's columns but for the surrogate key, loaded at ``load_ts``."""
+    lines = lines.withColumns({"loaded_at": ntz(load_ts), "updated_at": ntz(load_ts)})
+    return lines.select(*[c for c in warehouse_schema("fact_sales").fieldNames() if c in lines.columns])
+
+
+# Fact columns that every row must hold.
+REQUIRED_FACT_COLUMNS = ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "quantity", "unit_price",
+                         "gross_revenue", "net_revenue"]
 
-    Two narrow passes: required columns and repeated lines are counted in one
-    aggregate over the staged rows; references are counted over the six key
-    columns only, left-joined to each dimension's key column.
+
+def write_fact_months(wh: Warehouse, run: str, base_run: str, rows: DataFrame, months: list[date]) -> Row:
+    """Write a fact version in which ``months`` hold ``rows``, and all others what they hold in ``base_run``.
+
+    Refuses rows without a required column, and repeated lines. Keys need no look-up: they were joined from
+    the dimensions. Returns the counts of inserted and updated rows and the greatest surrogate key. A
+    control row has to publish the version.
     """
-    refs = [("date_sk", "dim_date"), ("product_sk", "dim_product"), ("customer_sk", "dim_customer"),
-            ("salesperson_sk", "dim_salesperson"), ("territory_sk", "dim_territory"),
-            ("promotion_sk", "dim_promotion")]
-    required = F.lit(False)
-    for column in ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "quantity",
-                   "unit_price", "gross_revenue", "net_revenue"]:
-        required = required | F.col(column).isNull()
-    basic = staged.agg(F.count_if(required).alias("nulls"),
-                       (F.count(F.lit(1)) - F.count_distinct("line_id")).alias("repeats")).first()
-    problems = []
-    if basic["nulls"]:
-        problems.append(f"null required column x{basic['nulls']}")
-    if basic["repeats"]:
-        problems.append(f"repeated line_id x{basic['repeats']}")
-    probe = staged.select(*[c for c, _t in refs])
-    for column, table in refs:
-        probe = probe.join(dims[table].select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
-    orphans = probe.agg(*[
-        F.count_if(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias(column) for column, _t in refs
-    ]).first()
-    problems += [f"{column} without a {table} row x{orphans[column]}" for column, table in refs if orphans[column]]
-    if problems:
-        raise QualityError("fact_sales: " + "; ".join(problems))
+    schema = warehouse_schema("fact_sales").add("_change", "string")
+    path = wh.table_path("fact_sales", run)
+    # Rebalancing keeps a month's rows together only as far as files of a good size allow.
+    rows.select(*schema.fieldNames()).hint("rebalance", "order_month") \
+        .sortWithinPartitions("order_month", "date_sk", "line_id") \
+        .write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    written = wh.spark.read.schema(schema).parquet(path)
+    missing = F.lit(False)
+    for column in REQUIRED_FACT_COLUMNS:
+        missing = missing | F.col(column).isNull()
+    checks = [("null in a required column", F.count_if(missing)),
+              ("repeated line_id", F.count(F.lit(1)) - F.count_distinct("line_id"))]
+    counts = _measure("fact_sales", written, checks, F.coalesce(F.max("sale_sk"), F.lit(0)).alias("max_sk"))
+    filled = {r["order_month"]: run for r in written.select("order_month").distinct().collect()}
+    kept = {month: by for month, by in wh.fact_months(base_run).items() if month not in months}
+    wh.write_fact_months(run, kept | filled)
+    return counts
 
 
 LOADERS = {

@@ -11,6 +11,7 @@ Layout under a warehouse root:
   in force.
 - ``fact_sales/run=<run>/order_month=YYYY-MM-01/``: the fact, partitioned
   by order month. A load writes the months it touches in its own folder.
+- ``extracts/<table>/run=<run>/``: the rows that each run extracted for a table.
 - ``fact_months/run=<run>/``: the months of one fact version and the run that
   wrote each; a version becomes visible when a control row names it.
 """
@@ -28,6 +29,7 @@ from starmart.operators.incremental import latest_per_key
 from starmart.schemas import empty, warehouse_schema
 
 CREATED_RUN = "created"
+REJECTS = "line_id bigint, order_id bigint, reason string, changed_at timestamp_ntz"
 
 
 def new_run_id(load_ts: datetime) -> str:
@@ -78,6 +80,9 @@ class Warehouse:
     def months_path(self, run: str) -> str:
         return f"{self.root}/fact_months/run={run}"
 
+    def extract_path(self, table: str, run: str) -> str:
+        return f"{self.root}/extracts/{table}/run={run}"
+
     def rejects_path(self, run: str) -> str:
         return f"{self.root}/fact_rejects/run={run}"
 
@@ -178,9 +183,9 @@ class Warehouse:
         return self.read("fact_sales", state)
 
     def rejects(self, state: dict[str, dict] | None = None) -> DataFrame:
-        """Lines rejected by the latest fact load, with their reason."""
+        """Lines rejected by the latest fact load, with their reason and change stamp."""
         state = state or self.state()
         run = state[PROCESS_FACT]["run_id"]
         if not path_exists(self.spark, self.rejects_path(run)):
-            return self.spark.createDataFrame([], "line_id bigint, order_id bigint, reason string")
-        return self.spark.read.parquet(self.rejects_path(run))
+            return self.spark.createDataFrame([], REJECTS)
+        return self.spark.read.schema(REJECTS).parquet(self.rejects_path(run))

@@ -51,8 +51,8 @@ def test_upsert_updates_only_named_columns_and_a_null_overwrites(spark):
 
 def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     base = spark.range(0, 5000).select((F.col("id") * 37 % 200003).alias("nk"), (F.col("id") % 3).alias("v"))
-    one = assign_keys(base.repartition(1), "sk", "nk", ["nk", "v"], start_after=100)
-    many = assign_keys(base.repartition(17, "v"), "sk", "nk", ["nk", "v"], start_after=100)
+    one = assign_keys(base.repartition(1), "sk", ["nk", "v"], start_after=100)
+    many = assign_keys(base.repartition(17, "v"), "sk", ["nk", "v"], start_after=100)
     a = {(r["nk"], r["v"]): r["sk"] for r in one.collect()}
     b = {(r["nk"], r["v"]): r["sk"] for r in many.collect()}
     assert a == b
