@@ -35,6 +35,7 @@ from starmart.plans.load import (
     LoadStopped, incremental_warehouse_load as run_load, resolved_sales_lines, warehouse_tables,
 )
 from starmart.plans.measures import allocated, line_measures as add_line_measures
+from starmart.plans.upkeep import backfill
 from starmart.schemas import conform, DIMENSION_KEYS
 from starmart.sources.tables import read_sources, scan_summary, sources_as_of
 from starmart.sources.warehouse import path_exists, Warehouse
@@ -46,6 +47,10 @@ LINE_SCAN_MARK = datetime(2013, 6, 30)
 # Versions that are still current count their days up to this date.
 HISTORY_AS_OF = date(2018, 1, 1)
 
+# Order days that the backfill job reloads, and when it does.
+BACKFILL_DAYS = (date(2012, 1, 1), date(2012, 12, 31))
+BACKFILL_TS = datetime(2017, 1, 2)
+
 CALENDAR_COLUMNS = ("date_sk", "full_date", "year", "quarter", "month", "month_name", "iso_week", "day", "day_name",
                     "is_weekend")
 
@@ -70,12 +75,16 @@ def history_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of the two-step history load of ``source_dir``, loaded if needed."""
     root = warehouse_location(spark, source_dir, "history")
     with _lock(root):
-        sources = read_sources(spark, source_dir)
-        run_load(spark, sources_as_of(sources, HISTORY_CUT), root, HISTORY_FIRST_LOAD_TS, STANDARD_CALENDAR)
-        run_load(spark, sources, root, STANDARD_LOAD_TS, STANDARD_CALENDAR)
+        _load_history(spark, source_dir, root)
     return Warehouse(spark, root)
 
 
+def _load_history(spark: SparkSession, source_dir: str, root: str) -> None:
+    sources = read_sources(spark, source_dir)
+    run_load(spark, sources_as_of(sources, HISTORY_CUT), root, HISTORY_FIRST_LOAD_TS, STANDARD_CALENDAR)
+    run_load(spark, sources, root, STANDARD_LOAD_TS, STANDARD_CALENDAR)
+
+
 def _star(wh: Warehouse) -> dict[str, DataFrame]:
     return warehouse_tables(wh)
 
@@ -313,6 +322,27 @@ def two_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
                     "net_revenue", "standard_cost", "discount")
 
 
+def fact_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history load's fact after the order lines of 2012 are reloaded whole, a day after the last load."""
+    root = warehouse_location(spark, source_dir, "backfill")
+    with _lock(root):
+        _load_history(spark, source_dir, root)
+        backfill(Warehouse(spark, root), read_sources(spark, source_dir), *BACKFILL_DAYS, BACKFILL_TS)
+    f = reports.with_natural_keys(_star(Warehouse(spark, root)))
+    return f.select("line_id", "order_id", "order_date", "customer_id", "product_id", "quantity", "unit_price", "discount",
+                    "standard_cost", "net_revenue", "freight", "tax", (F.col("loaded_at") == ntz(BACKFILL_TS)).alias("backfilled"))
+
+
+def fact_rejects_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that the second history load rejected, with reason, stamp and the stamp a retry needs to pass."""
+    return reports.fact_rejects(history_warehouse(spark, source_dir))
+
+
+def incremental_load_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and rows that each process of the second history load extracted: only what changed since the first."""
+    return reports.extracted_rows(history_warehouse(spark, source_dir), HISTORY_FIRST_LOAD_TS)
+
+
 def table_write_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders and revenue per order month of the stored, month-partitioned fact."""
     fact = _star(standard_warehouse(spark, source_dir))["fact_sales"]

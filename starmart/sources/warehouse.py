@@ -12,6 +12,7 @@ Layout under a warehouse root:
 - ``fact_sales/run=<run>/order_month=YYYY-MM-01/``: the fact, partitioned
   by order month. A load writes the months it touches in its own folder.
 - ``extracts/<table>/run=<run>/``: the rows that each run extracted for a table.
+- ``fact_rejects/run=<run>/``, ``fact_removed/run=<run>/``: lines that a run refused or removed.
 - ``fact_months/run=<run>/``: the months of one fact version and the run that
   wrote each; a version becomes visible when a control row names it.
 """
@@ -83,6 +84,9 @@ class Warehouse:
     def extract_path(self, table: str, run: str) -> str:
         return f"{self.root}/extracts/{table}/run={run}"
 
+    def removed_path(self, run: str) -> str:
+        return f"{self.root}/fact_removed/run={run}"
+
     def rejects_path(self, run: str) -> str:
         return f"{self.root}/fact_rejects/run={run}"
 
