@@ -32,7 +32,7 @@ TOP_MAX_DAYS, TOP_MIN_ORDERS, TOP_MIN_REVENUE = 365, 5, 10000
 REPEAT_MAX_DAYS, REPEAT_MIN_ORDERS = 730, 2
 
 FACT_COLS = ["order_id", "line_id", "date_sk", "product_sk", "customer_sk", "salesperson_sk", "territory_sk",
-             "promotion_sk", "quantity", "gross_revenue", "net_revenue", "total_cost", "gross_profit"]
+             "promotion_sk", "quantity", "gross_revenue", "net_revenue", "total_cost", "gross_profit", "lines"]
 
 
 def sales_view(star: Mapping[str, DataFrame], salesperson: bool = False, territory: bool = False,
@@ -41,10 +41,12 @@ def sales_view(star: Mapping[str, DataFrame], salesperson: bool = False, territo
 
     Left joins by surrogate key keep every fact; a report that needs a
     dimension drops facts whose key is null, which equals an inner join
-    because the load refuses dangling keys. The planner broadcasts the
-    dimensions that are small.
+    because the load takes keys from the dimensions. The planner broadcasts
+    the dimensions that are small. The facts may be summed up per order; each row
+    then holds its number of ``lines``.
     """
-    facts = star["fact_sales"].select(*FACT_COLS)
+    facts = star["fact_sales"]
+    facts = facts.select(*[c for c in facts.columns if c in FACT_COLS])
     dates = star["dim_date"].select("date_sk", "full_date", "year", "quarter", "month", "month_name")
     view = facts.join(dates, "date_sk", "left")
     if salesperson:
@@ -274,7 +276,7 @@ def quarterly_seasonality(sales: DataFrame) -> DataFrame:
     groups = sales.groupBy("year", "quarter").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("quantity").cast("bigint").alias("quantity"), _revenue(),
-        F.count(F.lit(1)).alias("_lines"))
+        (F.sum("lines") if "lines" in sales.columns else F.count(F.lit(1))).alias("_lines"))
     by_year = Window.partitionBy("year")
     by_quarter = Window.partitionBy("quarter")
     out = groups.withColumn("period", F.concat(F.lit("Q"), F.col("quarter").cast("string"), F.lit("/"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.plans import kpis
 from starmart.plans.load import warehouse_tables
+from starmart.plans.suite import sales_rollup
 
 
 def test_approximate_counts_stay_within_five_percent(spark, data_dir):
@@ -49,3 +50,9 @@ def test_version_history_covers_every_day(spark, data_dir):
         assert [row.version for row in versions] == list(range(1, versions[0].versions + 1))
         assert [row.closed_on is None for row in versions] == [False] * (len(versions) - 1) + [True]
         assert sum(row.days_current for row in versions) == (jobs.HISTORY_AS_OF - versions[0].opened_on).days
+
+
+def test_the_suite_scans_the_fact_once(spark, data_dir):
+    star = warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001")))
+    plan = sales_rollup(star["fact_sales"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
