@@ -35,6 +35,10 @@ CHUNK_WORDS = 32
 # Bits of the map of frequent phrases: 8 MB, however many phrases there are.
 _BITS = 26
 
+# Chunks fall into this many buckets by their hash, so that a phrase can be looked up in few of them.
+_BUCKETS = 1024
+_IN_BUCKET = (1 << 53) + 1  # moves a bucket's number to both ends of a key
+
 # The best phrases of a language are first sought in this many parts of it.
 _PARTS = 32
 
@@ -100,15 +104,18 @@ def parse(documents: DataFrame) -> DataFrame:
 
 
 def _marked(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    places = keys >> np.uint64(64 - _BITS)
-    return (known[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+    """Whether both of a key's bits, one picked by its first and one by its last digits, are set."""
+    places = keys >> np.uint64(64 - _BITS), keys & np.uint64(2**_BITS - 1)
+    first, last = ((known[x >> np.uint64(6)] >> (x & np.uint64(63))) & np.uint64(1) == 1 for x in places)
+    return first & last
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndarray | None = None, spell: bool = False) -> Iterator[pa.RecordBatch]:
     """Keys of the phrases of the given sizes and their occurrences, summed up within each part of a batch.
 
-    `known` marks the frequent phrases one word shorter than the first of `sizes`. With `spell`, it marks
-    those to return, with their language and words in place of occurrences.
+    Each comes with the smallest `bucket` of the chunks that hold it. `known` marks the frequent phrases
+    one word shorter than the first of `sizes`. With `spell`, it marks those to return, in chunks of their
+    bucket only, with their language and words in place of occurrences.
     """
     for batch in batches:
         at = 0
@@ -127,12 +134,12 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndar
                 shorter = sizes[0] - 1
                 rare = np.flatnonzero(~_marked(known, keys(shorter)))
                 stop = np.minimum(stop, _next(rare, here, count) + shorter - 1)
-            times = rows["times"].to_numpy()
+            times, bucket = rows["times"].to_numpy(), rows["bucket"].to_numpy()
             for size in sizes:
                 begins = np.flatnonzero(owned & (here + size <= stop))
                 found = keys(size)[begins]
                 if spell:
-                    asked = _marked(known, found)
+                    asked = _marked(known, found ^ (bucket[chunk[begins]].astype(np.uint64) * np.uint64(_IN_BUCKET)))
                     begins, found = begins[asked], found[asked]
                 found, one, group = np.unique(found, return_index=True, return_inverse=True)
                 key = pa.array(found.view(np.int64))
@@ -143,14 +150,17 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndar
                 else:
                     sums = np.zeros(len(one), np.int64)
                     np.add.at(sums, group, times[chunk[begins]])
-                    yield pa.RecordBatch.from_arrays([key, pa.array(sums)], names=["key", "times"])
+                    least = np.full(len(one), _BUCKETS, np.int16)
+                    np.minimum.at(least, group, bucket[chunk[begins]])
+                    yield pa.RecordBatch.from_arrays([key, pa.array(sums), pa.array(least)], names=["key", "times", "bucket"])
 
 
 def _map(found: DataFrame) -> np.ndarray:
     """Mark phrases in a bitmap by their key; at most 2**20 rows of it reach the driver."""
-    place = F.shiftrightunsigned("key", 64 - _BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int))")
-    rows = found.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    places = F.array(F.shiftrightunsigned("key", 64 - _BITS), F.col("key").bitwiseAND(2**_BITS - 1))
+    marks = found.select(F.explode(places).alias("at"))
+    bits = F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))")
+    rows = marks.groupBy(F.shiftright("at", 6).alias("place")).agg(bits.alias("bits")).toArrow()
     known = np.zeros(2 ** (_BITS - 6), np.uint64)
     known[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return known
@@ -161,14 +171,16 @@ def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
 
     Phrases are told apart by 64-bit hashes; only the frequent ones are spelled out, in a last reading.
     """
-    chunks = chunks.withColumn("lang_key", F.xxhash64("lang"))
+    chunks = chunks.withColumns({"lang_key": F.xxhash64("lang"), "bucket": F.pmod(F.xxhash64("chunk"), F.lit(_BUCKETS)).cast("short")})
     frequent = known = None
     for sizes in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        rows = chunks.mapInArrow(partial(_phrase_rows, sizes=sizes, known=known), "key long, times long")
-        found = stored(rows.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least), "phrases")
+        rows = chunks.mapInArrow(partial(_phrase_rows, sizes=sizes, known=known), "key long, times long, bucket short")
+        found = rows.groupBy("key").agg(F.sum("times").alias("times"), F.min("bucket").alias("bucket"))
+        found = stored(found.where(F.col("times") >= least), "phrases")
         frequent = found if frequent is None else frequent.unionByName(found)
         known = _map(found) if sizes[-1] < LONGEST else None
-    spell = partial(_phrase_rows, sizes=range(1, LONGEST + 1), known=_map(frequent), spell=True)
+    in_bucket = F.col("key").bitwiseXOR(F.col("bucket").cast("long") * _IN_BUCKET)
+    spell = partial(_phrase_rows, sizes=range(1, LONGEST + 1), known=_map(frequent.select(in_bucket.alias("key"))), spell=True)
     words = chunks.mapInArrow(spell, "key long, lang string, phrase string").distinct()
     return stored(frequent.join(words, "key").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "times"), "phrases")
 
