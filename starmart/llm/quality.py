@@ -85,17 +85,18 @@ class Model:
 
 def _descend(rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Dual coordinate descent for the squared hinge loss; returns weights of the indicators."""
-    values = [ratios[x] / np.sqrt(max(len(x), 1)) for x in rows]
+    scales = np.array([1 / np.sqrt(max(len(x), 1)) for x in rows])
     costs = np.where(signs > 0, len(signs) / (2 * max((signs > 0).sum(), 1)), len(signs) / (2 * max((signs < 0).sum(), 1)))
     diagonal = 1 / (2 * _COST * costs)
-    norms = np.array([x @ x for x in values]) + diagonal
+    norms = np.array([ratios[x] @ ratios[x] for x in rows]) * scales**2 + diagonal
     dual, weights = np.zeros(len(rows)), np.zeros(len(ratios))
     order = np.random.default_rng(5)
     for _ in range(_PASSES):
         for i in order.permutation(len(rows)):
-            slack = signs[i] * (values[i] @ weights[rows[i]]) - 1 + diagonal[i] * dual[i]
+            values = ratios[rows[i]] * scales[i]
+            slack = signs[i] * (values @ weights[rows[i]]) - 1 + diagonal[i] * dual[i]
             new = max(dual[i] - slack / norms[i], 0.0)
-            weights[rows[i]] += (new - dual[i]) * signs[i] * values[i]
+            weights[rows[i]] += (new - dual[i]) * signs[i] * values
             dual[i] = new
     return weights * ratios
 
@@ -127,18 +128,20 @@ def fit(rows: list[np.ndarray], good: np.ndarray) -> Model:
         rates = []
         for kind in (True, False):
             held = [rows[i] for i in np.flatnonzero(chosen & (good == kind))]
-            seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *held]), minlength=1 << BITS) + _SMOOTHING
+            seen = np.full(1 << BITS, _SMOOTHING)
+            for places in held:  # a text has each place once
+                seen[places] += 1
             rates.append(np.log(seen / (len(held) + 2 * _SMOOTHING)))
         picked = np.flatnonzero(chosen)
         return _descend([rows[i] for i in picked], signs[picked], (rates[0] - rates[1]).astype(np.float32))
 
     # Margins of texts that the weights did not learn from set the curve.
     fold = np.random.default_rng(7).permutation(len(rows)) % 4
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
     margins = np.zeros(len(rows))
     for part in range(4):
         model = Model(weights(fold != part), 1.0, 0.0)
-        margins[fold == part] = model.margins(np.concatenate(rows), bounds)[fold == part]
+        for i in np.flatnonzero(fold == part):  # row by row: all places at once would take the driver's memory
+            margins[i] = model.margins(rows[i], np.array([0, len(rows[i])]))[0]
     return Model(weights(np.ones(len(rows), bool)), *_curve(margins, good))
 
 
@@ -161,7 +164,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Mo
     drawn = known.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(10**6)) < int(share * 10**6))
     texts = documents.where("text is not null").select("doc_id", "text").join(drawn, "doc_id")
     places = F.arrow_udf(_places, "array<int>")
-    found = texts.select("doc_id", "good", places("text").alias("places")).toArrow().sort_by("doc_id")
+    found = texts.select("doc_id", "good", places("text").alias("places")).orderBy("doc_id").toArrow()
     rows = [x.values.to_numpy() for x in found["places"]]
     return fit(rows, np.array(found["good"].to_pylist(), bool))
 
