@@ -104,6 +104,12 @@ def source_stamp(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:10]
 
 
+def lasting_location(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """A folder for ``purpose`` that stays the same while the files in ``source_dir`` change."""
+    name = hashlib.sha256(os.path.normpath(source_dir).encode()).hexdigest()[:10]
+    return f"{work_root(spark)}/starmart/{purpose}-{name}"
+
+
 def warehouse_location(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A warehouse folder for ``purpose`` built from the tables in ``source_dir`` as they stand now."""
     leaf = os.path.basename(os.path.normpath(source_dir)) or "sources"

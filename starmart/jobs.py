@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import (
     FLOOR_MARK, HISTORY_CUT, HISTORY_FIRST_LOAD_TS, PROCESS_FACT, PROCESSES, STANDARD_CALENDAR,
-    STANDARD_LOAD_TS, warehouse_location,
+    STANDARD_LOAD_TS, lasting_location, warehouse_location,
 )
 from starmart.functions.calendar import calendar_days
 from starmart.functions.decimals import SUM
@@ -94,12 +94,13 @@ def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     headers = read_sources(spark, source_dir, ("order_header",))["order_header"]
     span = headers.agg(F.to_date(F.min("order_date")), F.to_date(F.max("order_date"))).first()
     days = calendar_days(spark, span[0] or date(2000, 1, 2), span[1] or date(2000, 1, 1))
-    path = f"{warehouse_location(spark, source_dir, 'calendar')}/dim_date"
+    path = f"{lasting_location(spark, source_dir, 'calendar')}/dim_date"
     with _lock(path):
         if path_exists(spark, path):
             days = days.join(spark.read.parquet(path).select("full_date"), "full_date", "left_anti")
         days.select(*CALENDAR_COLUMNS).write.mode("append").parquet(path)
-    return spark.read.schema(days.select(*CALENDAR_COLUMNS).schema).parquet(path).select(
+    stored = spark.read.schema(days.select(*CALENDAR_COLUMNS).schema).parquet(path)
+    return stored.where(F.col("full_date").between(*[F.lit(x) for x in span])).select(
         "date_sk", F.col("full_date").alias("date"), "year", "quarter", "month", "month_name", "iso_week", "day",
         F.col("day_name").alias("weekday_name"), "is_weekend")
 
@@ -613,7 +614,7 @@ def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def kpi_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All ten KPI reports from one scan of the standard warehouse, stored; one summary row per report."""
+    """All ten KPI reports from one scan of the standard warehouse's fact, stored; one summary row per report."""
     from starmart.plans.suite import run_report_suite
 
     wh = standard_warehouse(spark, source_dir)

@@ -38,18 +38,21 @@ def sales_rollup(fact: DataFrame) -> DataFrame:
 def run_report_suite(spark: SparkSession, star: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Write the rollup and the ten reports under ``out_root/run=<id>/``; returns (report, path, rows) per report."""
     run = f"{out_root.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
-    sales_rollup(star["fact_sales"]).write.mode("errorifexists").partitionBy("per").parquet(f"{run}/rollup")
-    rollup = spark.read.parquet(f"{run}/rollup")
+    rollup = sales_rollup(star["fact_sales"])
+    rollup.write.mode("errorifexists").partitionBy("per").parquet(f"{run}/rollup")
+    rollup = spark.read.schema(rollup.schema).parquet(f"{run}/rollup")
     of_orders, of_products = (kpis.report_views(dict(star) | {"fact_sales": rollup.where(F.col("per") == x)}) for x in ("order", "product"))
     reports = {name: of_products[name] if name in PRODUCT_REPORTS else build for name, build in of_orders.items()}
 
-    def write(name: str) -> None:
-        reports[name]().write.mode("errorifexists").parquet(f"{run}/{name}")
+    def write(name: str) -> DataFrame:
+        report = reports[name]()
+        report.write.mode("errorifexists").parquet(f"{run}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{run}/{name}")
 
     with ThreadPoolExecutor(AT_ONCE) as pool:
-        list(pool.map(inheritable_thread_target(spark)(write), reports))
-    parts = [spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-             .select(F.lit(name).alias("report"), F.lit(f"{run}/{name}").alias("path"), "rows") for name in reports]
+        stored = dict(zip(reports, pool.map(inheritable_thread_target(spark)(write), reports)))
+    parts = [report.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+             .select(F.lit(name).alias("report"), F.lit(f"{run}/{name}").alias("path"), "rows") for name, report in stored.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -97,6 +97,17 @@ def test_calendar_spans_the_orders_and_keeps_its_days(spark, data_dir):
     assert (min(days), max(days)) == tuple(ends.first()) and len(days) == (max(days) - min(days)).days + 1
 
 
+def test_a_wider_span_extends_the_stored_calendar(spark, data_dir, scratch):
+    headers = read_sources(spark, os.path.join(data_dir, "sf0.001"), ("order_header",))["order_header"]
+    found = []
+    for last in ("2012-03-10", "2013-01-20"):
+        headers.where(F.col("order_date") < last).write.mode("overwrite").parquet(f"{scratch}/order_header.parquet")
+        found.append({r["date"]: r for r in jobs.calendar_dimension(spark, scratch).collect()})
+    narrow, wide = found
+    assert len(narrow) < len(wide) == (max(wide) - min(wide)).days + 1
+    assert all(wide[day] == row for day, row in narrow.items())
+
+
 def test_accepted_plus_rejected_equals_extracted(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.001")
     extracted = latest_sales_lines(read_sources(spark, sf), datetime(1900, 1, 1)).count()
