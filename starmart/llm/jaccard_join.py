@@ -258,6 +258,12 @@ def groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
 
 
 def keep_first(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One document of each group, the one with the smallest `doc_id`, with its columns."""
-    others = groups(documents, size, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti")
+    """One document of each group, the one with the smallest `doc_id`, with its columns.
+
+    Of several rows with one `doc_id` one stays. Rows without a `doc_id` all stay.
+    """
+    found = groups(documents, size, percent).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("other"), F.count("*").alias("rows"))
+    found = stored(found.where("doc_id is not null and (other or rows > 1)"), "copies")
+    repeated = documents.join(found.where("not other").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(found.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)

@@ -5,6 +5,7 @@ All take the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +44,8 @@ def _fold(folds: int) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "example")
+    """The secret key of the session's setting, or else a new one, which links values within one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:

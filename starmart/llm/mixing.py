@@ -169,18 +169,25 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as documents: a row for each use of a document, with its text as far as the mix takes it.
 
     Added are `pass` (0 for the first use), `slot` (where the use begins; the order of the
-    mix) and `words` (taken). Documents that the mix leaves out have no row. `doc_id` must be unique.
+    mix) and `words` (taken), in place of columns of these names. Documents that the mix leaves out
+    have no row. `doc_id` must be unique.
     """
     _, mixed = mix(documents)
-    uses = mixed.groupBy(F.col("doc_id").alias("_doc_id"), "pass").agg(
-        F.min("slot").alias("slot"), F.sum("words").alias("words"), F.first("size").alias("_size")
+    uses = mixed.groupBy("doc_id", "pass").agg(
+        F.min("slot").alias("slot"), F.sum("words").alias("words"), F.first("size").alias("size")
     )
+    # Whole rows are joined as structs, so that no column of the documents can clash.
+    document, use = F.col("document"), F.col("use")
     # A use starts with the first word, and only a source's last use ends before the document does.
-    words = F.regexp_extract_all("text", F.lit(f"{_SPACE}*{_NO_SPACE}+"), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
-    text = F.when(F.col("words") < F.col("_size"), start).otherwise(F.col("text"))
+    words = F.regexp_extract_all(document["text"], F.lit(f"{_SPACE}*{_NO_SPACE}+"), F.lit(0))
+    start = F.array_join(F.slice(words, 1, use["words"].cast("int")), "")
+    text = F.when(use["words"] < use["size"], start).otherwise(document["text"])
+    added = ["pass", "slot", "words"]
     return (
-        documents.join(uses, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .withColumn("text", text)
-        .select(*documents.columns, "pass", "slot", "words")
+        documents.select(F.struct("*").alias("document"))
+        .join(uses.select(F.struct("*").alias("use")), document["doc_id"].eqNullSafe(use["doc_id"]))
+        .select(
+            *[(text if c == "text" else document[c]).alias(c) for c in documents.columns if c not in added],
+            *[use[c].alias(c) for c in added],
+        )
     )

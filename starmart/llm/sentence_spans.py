@@ -102,7 +102,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def deduplicate(documents: DataFrame) -> DataFrame:
     """Remove repeated sentences from the texts, keeping all rows and columns.
 
-    `removed_words` is added. Documents without repeats, null texts and rows without
+    `removed_words` is added, in place of a column of that name. Documents without repeats, null texts and rows without
     a `doc_id` stay as they are; `doc_id` must be unique.
     """
     found = (
@@ -119,10 +119,14 @@ def deduplicate(documents: DataFrame) -> DataFrame:
         ),
     )["n"]
     found = stored(found.withColumn("removed_words", covered), "repeats")
-    text = F.when(F.col("spans").isNotNull(), F.arrow_udf(_cut, "string")("text", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))))
+    # What was found is joined as a struct, and under a name that the documents lack.
+    name = "found" + "_" * max(map(len, documents.columns))
+    found = found.select("doc_id", F.struct("spans", "removed_words").alias(name))
+    spans = F.coalesce(F.col(name)["spans"], F.array().cast(found.schema[name].dataType["spans"].dataType))
+    text = F.when(F.col(name).isNotNull(), F.arrow_udf(_cut, "string")("text", spans))
     return (
         documents.join(found, "doc_id", "left")
         .withColumn("text", F.coalesce(text, "text"))
-        .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
-        .select(*documents.columns, "removed_words")
+        .withColumn("removed_words", F.coalesce(F.col(name)["removed_words"], F.lit(0).cast("long")))
+        .select(*[c for c in documents.columns if c != "removed_words"], "removed_words")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     decontaminate,
     jaccard_join,
+    jobs,
     katz,
     language,
     mixing,
@@ -283,3 +284,21 @@ def test_empty_tables(spark):
         pseudonyms.pseudonymise(none, "key"),
     ]
     assert all(x.isEmpty() for x in results)
+
+
+def test_columns_of_any_name_and_repeated_rows(spark):
+    texts = [prose(1, 60), prose(2, 60), prose(1, 60), None, "", prose(3, 60)]
+    rows = [(i, x, "web", 7, "a", 1.5, "b") for i, x in enumerate(texts)]
+    columns = "doc_id long, text string, source string, words long, spans string, removed_words double, _size string"
+    documents = spark.createDataFrame(rows + rows[1:2], columns)
+    kept = jaccard_join.keep_first(documents).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1, 3, 4, 5] and all(r["words"] == 7 for r in kept)
+    documents = spark.createDataFrame(rows, columns)
+    mixed = mixing.mixed_documents(documents).collect()
+    assert {r["doc_id"] for r in mixed} <= {0, 1, 2, 5} and all(r["_size"] == "b" and r["words"] <= 60 for r in mixed)
+    cut = {r["doc_id"]: r for r in sentence_spans.deduplicate(documents).collect()}
+    assert len(cut) == len(texts) and cut[2]["removed_words"] == 60 and cut[0]["text"] == texts[0] and cut[0]["spans"] == "a"
+
+
+def test_the_default_key_is_secret(spark):
+    assert jobs.pseudonym_key(spark) != jobs.pseudonym_key(spark)
