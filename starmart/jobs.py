@@ -16,6 +16,7 @@ already recorded. Two kinds of warehouse are used:
 from __future__ import annotations
 
 import threading
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from starmart.functions.decimals import SUM
 from starmart.functions.stamps import ntz
 from starmart.operators.incremental import changed_since, latest_per_key
 from starmart.operators.quality import check_columns as column_violations
-from starmart.plans import analysis, extract, kpis, reports
+from starmart.plans import analysis, extract, history, kpis, reports
 from starmart.plans.load import (
     LoadStopped, incremental_warehouse_load as run_load, resolved_sales_lines, warehouse_tables,
 )
@@ -51,6 +52,12 @@ HISTORY_AS_OF = date(2018, 1, 1)
 BACKFILL_DAYS = (date(2012, 1, 1), date(2012, 12, 31))
 BACKFILL_TS = datetime(2017, 1, 2)
 
+# When the jobs that change the stored history run.
+UPKEEP_TS = datetime(2017, 1, 2)
+
+# Full years of sales behind the demand forecast.
+FORECAST_FROM, FORECAST_YEARS = STANDARD_CALENDAR[0].year, STANDARD_CALENDAR[1].year - STANDARD_CALENDAR[0].year + 1
+
 CALENDAR_COLUMNS = ("date_sk", "full_date", "year", "quarter", "month", "month_name", "iso_week", "day", "day_name",
                     "is_weekend")
 
@@ -216,7 +223,7 @@ def allocate_header_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 def _scd2_out(dim: DataFrame, table: str, stamp_alias: str | None) -> DataFrame:
-    cols = [c for c in dim.columns if c != "changed_at"]
+    cols = [c for c in dim.columns if c not in ("changed_at", "row_modified_at")]
     nk, sk = DIMENSION_KEYS[table]
     head = [nk] + ([F.col("changed_at").alias(stamp_alias)] if stamp_alias else [])
     rest = [c for c in cols if c not in (nk, sk)]
@@ -534,6 +541,50 @@ def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.product_affinity(_star(standard_warehouse(spark, source_dir)))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and revenue with all subtotals over time, category and territory, stored beside the warehouse."""
+    wh = standard_warehouse(spark, source_dir)
+    cube, path = analysis.sales_cube(_star(wh)), f"{wh.root}/sales_cube/run={uuid.uuid4().hex[:12]}"
+    cube.write.mode("errorifexists").partitionBy(*analysis.CUBE_LEVELS).parquet(path)
+    return spark.read.schema(cube.schema).parquet(path).select(*cube.columns)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of every product for each month of the coming year, for purchasing."""
+    return analysis.demand_forecast(_star(standard_warehouse(spark, source_dir)), FORECAST_FROM, FORECAST_YEARS)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the second history load changed in the revenue of months that the first had loaded."""
+    return analysis.revenue_restatement(history_warehouse(spark, source_dir), HISTORY_FIRST_LOAD_TS)
+
+
+def rebind_facts_to_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard load's fact, bound to the dimension versions in force when its lines were ordered."""
+    root = warehouse_location(spark, source_dir, "rebound")
+    with _lock(root):
+        run_load(spark, read_sources(spark, source_dir), root, STANDARD_LOAD_TS, STANDARD_CALENDAR)
+        history.rebind_facts(Warehouse(spark, root), UPKEEP_TS)
+    star = _star(Warehouse(spark, root))
+    products = star["dim_product"].select("product_sk", F.col("changed_at").alias("product_row_at"), "list_price")
+    customers = star["dim_customer"].select("customer_sk", F.col("row_modified_at").alias("customer_row_at"),
+                                            F.col("territory").alias("customer_territory"))
+    sellers = star["dim_salesperson"].select("salesperson_sk", F.col("row_modified_at").alias("salesperson_row_at"), "quota")
+    return star["fact_sales"].join(star["dim_date"].select("date_sk", F.col("full_date").alias("order_date")), "date_sk") \
+        .join(products, "product_sk").join(customers, "customer_sk").join(sellers, "salesperson_sk", "left") \
+        .select("line_id", "order_date", "product_row_at", "list_price", "customer_row_at", "customer_territory",
+                "salesperson_row_at", "quota")
+
+
+def compact_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions that remain when the history load's equal successive versions are merged, with their fact lines."""
+    root = warehouse_location(spark, source_dir, "compacted")
+    with _lock(root):
+        _load_history(spark, source_dir, root)
+        history.compact_history(Warehouse(spark, root), UPKEEP_TS)
+    return history.version_usage(Warehouse(spark, root))
+
+
 def allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header freight and tax against their allocation to fact lines, per order."""
     wh = standard_warehouse(spark, source_dir)

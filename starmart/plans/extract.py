@@ -158,7 +158,7 @@ def extract_customer(sources: Mapping[str, DataFrame], mark: datetime,
         "city", "postal_code",
     ]
     if with_tiebreak:
-        cols += [F.col("modified_at").alias("_row_modified_at"), F.col("account_number").alias("_account"),
+        cols += [F.col("modified_at").alias("row_modified_at"), F.col("account_number").alias("_account"),
                  F.col("address_id").alias("_address_id")]
     return j.select(*cols)
 
@@ -187,7 +187,7 @@ def extract_salesperson(sources: Mapping[str, DataFrame], mark: datetime,
         F.col("commission_pct").alias("commission"),
     ]
     if with_tiebreak:
-        cols += [F.col("modified_at").alias("_row_modified_at"), F.col("territory_id").alias("_territory_id")]
+        cols += [F.col("modified_at").alias("row_modified_at"), F.col("territory_id").alias("_territory_id")]
     return j.select(*cols)
 
 

@@ -11,7 +11,7 @@ only the work that was never recorded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -194,13 +194,12 @@ def _scd1(ctx: _Ctx, process: str, table: str, batch: DataFrame, update_cols: li
         return _keep(ctx, process, on_publish)
     merged = upsert(ctx.wh.read(table, ctx.state), latest.drop("modified_at"), nk, sk, update_cols,
                     _max_sk(ctx.state[process]), folder=f"{ctx.wh.stage_path(table, ctx.run_id)}/numbered")
-    return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
+    return _finish_dimension(ctx, process, table, _write_version(ctx, table, merged), batch_max, on_publish)
 
 
-def _finish_dimension(ctx: _Ctx, process: str, table: str, merged: DataFrame, batch_max: datetime, on_publish):
-    """Write, check and publish a dimension version; an unchanged table keeps its published version."""
+def _finish_dimension(ctx: _Ctx, process: str, table: str, written: DataFrame, batch_max: datetime, on_publish):
+    """Check and publish a written dimension version; an unchanged table keeps its published version."""
     prev = ctx.state[process]
-    written = _write_version(ctx, table, merged)
     counts = _measure(table, written, _dimension_checks(table, written), F.max(DIMENSION_KEYS[table][1]).alias("max_sk"))
     changed = counts["inserted"] or counts["updated"]
     result = _publish(ctx, process, counts["inserted"], counts["updated"], _advance(prev["mark"], batch_max),
@@ -223,16 +222,56 @@ def load_promotion(ctx: _Ctx, on_publish=None) -> ProcessResult:
     return _scd1(ctx, PROCESS_PROMOTION, "dim_promotion", batch, ["description", "discount_rate"], on_publish)
 
 
+# Versions that a bucket of a type 2 dimension holds on average, at most.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def write_buckets(wh: Warehouse, table: str, run: str, rows: DataFrame, buckets: int, kept: Sequence[Row] = ()) -> DataFrame:
+    """Write ``rows`` of a type 2 dimension as buckets of a new version, which holds the ``kept`` ones as well.
+
+    Returns the rows written, with their ``_change``. A control row has to publish the version.
+    """
+    schema = warehouse_schema(table).add("_change", "string")
+    path = wh.table_path(table, run)
+    rows.select(*schema.fieldNames(), _bucket(table, buckets)).hint("rebalance", "bucket") \
+        .write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    written = wh.spark.read.schema(schema.add("bucket", "integer")).parquet(path)
+    filled = [(r["bucket"], run, r["count"], buckets) for r in written.groupBy("bucket").count().collect()]
+    wh.write_buckets(table, run, [tuple(r) for r in kept] + filled)
+    return written
+
+
+def _bucket(table: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(DIMENSION_KEYS[table][0]), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def buckets_for(rows: int, buckets: int = 1) -> int:
+    """The number of buckets for ``rows`` versions: ``buckets``, doubled as long as they would hold too many."""
+    while rows > buckets * ROWS_PER_BUCKET:
+        buckets *= 2
+    return buckets
+
+
 def _scd2(ctx: _Ctx, process: str, table: str, batch: DataFrame, order: list[str], valid_from,
           on_publish=None) -> ProcessResult:
+    """Type 2 merge of ``batch``, which reads and writes only the buckets of its keys."""
     nk, sk = DIMENSION_KEYS[table]
     batch = _extracted(ctx, table, batch)
-    batch_max = batch.agg(F.max("changed_at")).first()[0]
+    batch_max, size = batch.agg(F.max("changed_at"), F.count(F.lit(1))).first()
     if batch_max is None:
         return _keep(ctx, process, on_publish)
-    merged = scd2_merge(ctx.wh.read(table, ctx.state), batch, nk, sk, order, ctx.load_ts.date(), valid_from,
+    run = ctx.state[process]["table_run"]
+    held = ctx.wh.buckets(table, run)
+    before = held[0]["buckets"] if held else 0
+    buckets = buckets_for(size + sum(r["rows"] for r in held), before or 1)
+    touched = None  # all of them, if their number changes
+    if buckets == before:
+        touched = {r["bucket"] for r in batch.select(_bucket(table, buckets)).distinct().collect()}
+    merged = scd2_merge(ctx.wh.read_dimension(table, run, touched), batch, nk, sk, order, ctx.load_ts.date(), valid_from,
                         _max_sk(ctx.state[process]), folder=f"{ctx.wh.stage_path(table, ctx.run_id)}/numbered")
-    return _finish_dimension(ctx, process, table, merged, batch_max, on_publish)
+    kept = [r for r in held if touched is not None and r["bucket"] not in touched]
+    written = write_buckets(ctx.wh, table, ctx.run_id, merged, buckets, kept)
+    return _finish_dimension(ctx, process, table, written, batch_max, on_publish)
 
 
 def load_product(ctx: _Ctx, on_publish=None) -> ProcessResult:
@@ -246,7 +285,7 @@ def load_product(ctx: _Ctx, on_publish=None) -> ProcessResult:
 def load_customer(ctx: _Ctx, on_publish=None) -> ProcessResult:
     """Type 2: every flattened customer row opens a version starting at the load day."""
     batch = extract_customer(ctx.sources, ctx.state[PROCESS_CUSTOMER]["mark"], with_tiebreak=True)
-    order = ["changed_at"] + CUSTOMER_ATTRS + ["_row_modified_at", "_account", "_address_id"]
+    order = ["changed_at"] + CUSTOMER_ATTRS + ["row_modified_at", "_account", "_address_id"]
     return _scd2(ctx, PROCESS_CUSTOMER, "dim_customer", batch, order,
                  F.lit(ctx.load_ts.date().isoformat()).cast("date"), on_publish)
 
@@ -254,7 +293,7 @@ def load_customer(ctx: _Ctx, on_publish=None) -> ProcessResult:
 def load_salesperson(ctx: _Ctx, on_publish=None) -> ProcessResult:
     """Type 2: every salesperson row with a person opens a version starting at the load day."""
     batch = extract_salesperson(ctx.sources, ctx.state[PROCESS_SALESPERSON]["mark"], with_tiebreak=True)
-    order = ["changed_at"] + SALESPERSON_ATTRS + ["_row_modified_at", "_territory_id"]
+    order = ["changed_at"] + SALESPERSON_ATTRS + ["row_modified_at", "_territory_id"]
     return _scd2(ctx, PROCESS_SALESPERSON, "dim_salesperson", batch, order,
                  F.lit(ctx.load_ts.date().isoformat()).cast("date"), on_publish)
 

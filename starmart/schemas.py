@@ -63,7 +63,8 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 _SCD2_TAIL = "valid_from date, valid_to date, is_current boolean, changed_at timestamp_ntz"
 
 # Warehouse tables. Type 2 dimensions keep each version's change stamp so
-# that later batches order their versions after it.
+# that later batches order their versions after it. Where that stamp also counts
+# changes of joined rows, ``row_modified_at`` is the stamp of the key's own row.
 WAREHOUSE_SCHEMAS: dict[str, str] = {
     "dim_date": (
         "date_sk bigint, full_date date, year int, quarter int, month int, month_name string, "
@@ -82,12 +83,12 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
     "dim_customer": (
         "customer_sk bigint, customer_id bigint, full_name string, customer_type string, store_name string, "
         "email string, phone string, territory string, region_group string, country string, state string, "
-        "city string, postal_code string, " + _SCD2_TAIL
+        "city string, postal_code string, " + _SCD2_TAIL + ", row_modified_at timestamp_ntz"
     ),
     "dim_salesperson": (
         "salesperson_sk bigint, salesperson_id bigint, full_name string, job_title string, territory string, "
         "region_group string, country string, quota decimal(19,4), bonus decimal(19,4), "
-        "commission decimal(5,4), " + _SCD2_TAIL
+        "commission decimal(5,4), " + _SCD2_TAIL + ", row_modified_at timestamp_ntz"
     ),
     "fact_sales": (
         "sale_sk bigint, order_id bigint, line_id bigint, date_sk bigint, product_sk bigint, customer_sk bigint, "

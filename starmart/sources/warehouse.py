@@ -9,6 +9,9 @@ Layout under a warehouse root:
   load. A version becomes visible only when a control row names it, so a
   load stopped before its control write leaves the previous table and mark
   in force.
+- ``dim_product``, ``dim_customer`` and ``dim_salesperson`` are kept in buckets of their keys,
+  ``<dim_table>/run=<run_id>/bucket=<n>/``. A load writes the buckets that it touches.
+- ``dimension_buckets/<dim_table>/run=<run>/``: the buckets of one version and the run that wrote each.
 - ``fact_sales/run=<run>/order_month=YYYY-MM-01/``: the fact, partitioned
   by order month. A load writes the months it touches in its own folder.
 - ``extracts/<table>/run=<run>/``: the rows that each run extracted for a table.
@@ -20,16 +23,19 @@ Layout under a warehouse root:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import FLOOR_MARK, PROCESS_FACT, PROCESS_TABLE, PROCESSES, STATUS_OK
+from starmart.functions.stamps import ntz
 from starmart.operators.incremental import latest_per_key
 from starmart.schemas import empty, warehouse_schema
 
 CREATED_RUN = "created"
+BUCKETS = "bucket int, written string, rows bigint, buckets int"
 REJECTS = "line_id bigint, order_id bigint, reason string, changed_at timestamp_ntz"
 
 
@@ -81,6 +87,9 @@ class Warehouse:
     def months_path(self, run: str) -> str:
         return f"{self.root}/fact_months/run={run}"
 
+    def buckets_path(self, table: str, run: str) -> str:
+        return f"{self.root}/dimension_buckets/{table}/run={run}"
+
     def extract_path(self, table: str, run: str) -> str:
         return f"{self.root}/extracts/{table}/run={run}"
 
@@ -137,9 +146,23 @@ class Warehouse:
         """The latest control row of each process."""
         return latest_per_key(self.control(), "process", "seq")
 
-    def state(self) -> dict[str, dict]:
-        """Latest control row per process, as a small dict on the driver."""
-        return {r["process"]: r.asDict() for r in self.control_state().collect()}
+    def state(self, until: datetime | None = None) -> dict[str, dict]:
+        """Latest control row per process, as a small dict on the driver; of runs up to ``until``, if given."""
+        rows = self.control_state() if until is None else \
+            latest_per_key(self.control().where(F.col("last_run_at") <= ntz(until)), "process", "seq")
+        return {r["process"]: r.asDict() for r in rows.collect()}
+
+    def repoint(self, state: dict[str, dict], run: str, processes: Sequence[str], **values) -> None:
+        """Publish the versions that ``run`` wrote for several processes in one step.
+
+        Marks, counters and times of the last load stay, unless ``values`` names them.
+        """
+        seq = max(int(r["seq"] or 0) for r in state.values())
+        schema = warehouse_schema("load_control")
+        rows = [state[p] | {"table_run": run, "seq": seq + i} | values for i, p in enumerate(processes, 1)]
+        self.spark.createDataFrame([tuple(r[f] for f in schema.fieldNames()) for r in rows], schema) \
+            .coalesce(1).write.mode("append").parquet(self.control_path)
+        state.update({r["process"]: r for r in rows})
 
     def append_control(self, process: str, state: dict[str, dict] | None = None, **values) -> dict:
         """Append one control row and return it.
@@ -170,7 +193,24 @@ class Warehouse:
             paths = [f"{base}/run={written}/order_month={month}" for month, written in months.items()]
             schema = warehouse_schema(table)
             return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.fieldNames())
-        return self.spark.read.schema(warehouse_schema(table)).parquet(self.table_path(table, run))
+        return self.read_dimension(table, run)
+
+    def read_dimension(self, table: str, run: str, only: Collection[int] | None = None) -> DataFrame:
+        """A dimension's version ``run``, or ``only`` some of its buckets."""
+        held = self.buckets(table, run)
+        if not held:
+            return self.spark.read.schema(warehouse_schema(table)).parquet(self.table_path(table, run))
+        paths = [f"{self.table_path(table, r['written'])}/bucket={r['bucket']}" for r in held if only is None or r["bucket"] in only]
+        return self.spark.read.schema(warehouse_schema(table)).parquet(*paths) if paths else empty(self.spark, table)
+
+    def buckets(self, table: str, run: str) -> list[Row]:
+        """The buckets of a dimension's version ``run`` that hold rows; none if it is stored whole."""
+        path = self.buckets_path(table, run)
+        return self.spark.read.schema(BUCKETS).parquet(path).collect() if path_exists(self.spark, path) else []
+
+    def write_buckets(self, table: str, run: str, buckets: list[tuple]) -> None:
+        """List the buckets of a dimension's version ``run``; it is published once a control row names it."""
+        self.spark.createDataFrame(buckets, BUCKETS).coalesce(1).write.mode("errorifexists").parquet(self.buckets_path(table, run))
 
     def fact_months(self, run: str) -> dict[date, str]:
         """The months of the fact version ``run``, each with the run that wrote its files."""

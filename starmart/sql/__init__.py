@@ -68,6 +68,9 @@ JOB_SQL = {
     "customer_cohort_retention": "cohort_retention",
     "price_realization": "price_realization",
     "product_affinity": "product_affinity",
+    "sales_cube": "sales_cube",
+    "demand_forecast": "demand_forecast",
+    "rebind_facts_to_history": "fact_bound_to_order_day",
 }
 
 
