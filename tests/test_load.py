@@ -83,6 +83,7 @@ def test_stop_before_the_control_row_changes_nothing(spark, data_dir, scratch):
     with pytest.raises(LoadStopped):
         incremental_warehouse_load(spark, sources, scratch, STANDARD_LOAD_TS, STANDARD_CALENDAR, on_publish=stop)
     assert wh.state()[PROCESS_FACT] == before and sorted(wh.fact().collect(), key=str) == rows
+    assert os.listdir(f"{scratch}/_staging/fact_sales") == []  # a stopped load leaves no staged copies
     incremental_warehouse_load(spark, sources, scratch, STANDARD_LOAD_TS, STANDARD_CALENDAR)
     after, lines = wh.state()[PROCESS_FACT], wh.fact().count()
     assert after["rows_inserted"] == lines > len(rows)

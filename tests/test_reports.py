@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import kpis
+from starmart.plans import kpis, reports
 from starmart.plans.load import warehouse_tables
 from starmart.plans.suite import sales_rollup
 
@@ -56,3 +56,14 @@ def test_the_suite_scans_the_fact_once(spark, data_dir):
     star = warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001")))
     plan = sales_rollup(star["fact_sales"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    def check(found, expected):
+        return tuple(reports.same_rows(*(spark.createDataFrame(x, "a int, b string") for x in (found, expected))).first())
+
+    rows = [(1, None), (1, None), (2, "x")]
+    assert check(rows, rows[::-1]) == (3, True)
+    assert check(rows, rows[1:]) == (3, False)
+    assert check(rows[1:], rows[1:] + [(None, None)]) == (2, False)
+    assert check([], []) == (0, True)
