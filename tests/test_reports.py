@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import kpis, reports
+from starmart.plans import analysis, kpis, reports
 from starmart.plans.load import warehouse_tables
 from starmart.plans.suite import sales_rollup
 
@@ -67,3 +67,8 @@ def test_same_rows_counts_repeats_and_nulls(spark):
     assert check(rows, rows[1:]) == (3, False)
     assert check(rows[1:], rows[1:] + [(None, None)]) == (2, False)
     assert check([], []) == (0, True)
+
+
+def test_the_cube_does_not_multiply_the_lines(spark, data_dir):
+    cube = analysis.sales_cube(warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001"))))
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
