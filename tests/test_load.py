@@ -11,7 +11,7 @@ from starmart.plans.extract import latest_sales_lines
 from starmart.plans.load import LoadStopped, incremental_warehouse_load, warehouse_tables
 from starmart.sources.tables import read_sources, sources_as_of
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.ingest import ingest_sales_lines, line_file_stream, read_monthly
+from starmart.streaming.ingest import ingest_sales_lines, line_file_stream, line_table_stream, read_monthly
 
 
 def _files(folder):
@@ -164,6 +164,17 @@ def test_streamed_fact_survives_restart_and_repeats(spark, data_dir, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_a_whole_table_streams_in_batches_of_a_volume(spark, data_dir, scratch):
+    lines = read_sources(spark, os.path.join(data_dir, "sf0.001"), ("order_line",))["order_line"]
+    lines.repartition(4).write.parquet(f"{scratch}/order_line.parquet")
+    for name, limit, batches in (("whole", {}, 1), ("cut", {"bytes_per_batch": 1}, 4)):
+        sizes = []
+        line_table_stream(spark, scratch, **limit).writeStream.trigger(availableNow=True) \
+            .option("checkpointLocation", f"{scratch}/{name}") \
+            .foreachBatch(lambda batch, _epoch: sizes.append(batch.count())).start().awaitTermination()
+        assert len(sizes) == batches and sum(sizes) == lines.count()
+
+
 def test_kpi_plans_stay_in_the_jvm(spark, data_dir):
     star = warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001")))
     for name in kpis.report_views(star):
