@@ -175,6 +175,14 @@ def test_a_whole_table_streams_in_batches_of_a_volume(spark, data_dir, scratch):
         assert len(sizes) == batches and sum(sizes) == lines.count()
 
 
+def test_new_tables_are_empty_by_plan(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.create()
+    stored = wh.fact().select("line_id", "sale_sk")
+    plan = spark.range(5).toDF("line_id").join(stored, "line_id", "left")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_kpi_plans_stay_in_the_jvm(spark, data_dir):
     star = warehouse_tables(jobs.standard_warehouse(spark, os.path.join(data_dir, "sf0.001")))
     for name in kpis.report_views(star):
