@@ -15,7 +15,8 @@ of them are compared:
   comparison is skipped where both sets are already connected, so a family gives at
   most a link per member and block, never all its pairs.
 
-Equal sets count as one throughout.
+Equal sets count as one throughout. While groups are sought, tables are joined by shuffles
+only, since the driver would have to hold any that it broadcasts.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def _scan(documents: DataFrame, size: int, make: Callable, schema: str, chosen:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = None if chosen is None else np.unpackbits(chosen.value).astype(bool)
+        passes = None if chosen is None else np.unpackbits(chosen.value, bitorder="little").astype(bool)
         for batch in batches:
             some = batch if passes is None else batch.filter(pa.array(passes[batch["place"].to_numpy()]))
             if some.num_rows:
@@ -148,15 +149,21 @@ def _candidates(rows: DataFrame) -> DataFrame:
     )
     prefixes = stored(ranked.where("late or rank <= shared - spare").select("shingle", "node"), "prefixes")
     heads = prefixes.groupBy("shingle").agg(F.min("node").alias("head"))
-    linked = prefixes.join(heads, "shingle").where("node != head")
+    linked = prefixes.join(heads.hint("merge"), "shingle").where("node != head")
     return linked.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
 
 
 def _filter(documents: DataFrame) -> Broadcast:
-    """A packed filter of fixed size over the `doc_id`s given, so that few texts are cut up in vain."""
-    bits = np.zeros(1 << _FILTER_BITS, bool)
-    bits[documents.select(_place()).distinct().toArrow()["place"].to_numpy()] = True
-    return documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    """A packed filter of fixed size over the `doc_id`s given, so that few texts are cut up in vain.
+
+    The executors set the bits, so what reaches the driver does not grow with the documents.
+    """
+    place = F.col("place") + 1  # Spark's bitmaps count from 1
+    parts = documents.select(_place()).groupBy(F.bitmap_bucket_number(place).alias("part"))
+    bits = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
+    for part, bitmap in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
+        bits[(part - 1) * len(bitmap) : part * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
+    return documents.sparkSession.sparkContext.broadcast(bits)
 
 
 def connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -222,7 +229,7 @@ def _blocks(family: DataFrame) -> DataFrame:
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(
         F.transform(others, lambda k: F.concat_ws("-", F.least(k, block), F.greatest(k, block)))
     )
-    compared = family.join(counts, "family").select("node", "family", F.explode(pairs).alias("pair"))
+    compared = family.join(counts.hint("merge"), "family").select("node", "family", F.explode(pairs).alias("pair"))
     return compared.select("node", F.concat_ws(":", "family", "pair").alias("group"))
 
 
@@ -237,22 +244,22 @@ def groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     known = stored(_summaries(documents, size), "summaries")
     firsts = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     family = components(_candidates(_leaders(documents, size, percent, 0, None))).withColumnRenamed("component", "family")
-    chosen = _filter(family.join(firsts, "node"))
+    chosen = _filter(family.join(firsts.hint("merge"), "node"))
     for order in range(1, orders):
         # Shingles count as the same within a family only.
-        leaders = _leaders(documents, size, percent, order, chosen).join(family, "node")
+        leaders = _leaders(documents, size, percent, order, chosen).join(family.hint("merge"), "node")
         leaders = leaders.withColumn("shingle", F.xxhash64("family", "shingle"))
         family = components(_candidates(leaders)).withColumnRenamed("component", "family")
 
     def whole(ids: pa.Array, sets: list[np.ndarray]) -> dict:
         return {"node": pa.array([_node(x) for x in sets], pa.int64()), "shingles": _lists(sets)}
 
-    sets = _scan(documents, size, whole, "node long, shingles array<long>", chosen).join(_blocks(family), "node")
+    sets = _scan(documents, size, whole, "node long, shingles array<long>", chosen).join(_blocks(family).hint("merge"), "node")
     linked = components(_compare(sets, percent)).withColumnRenamed("component", "class")
-    classes = firsts.join(linked, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classes = firsts.join(linked.hint("merge"), "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    found = classes.join(smallest, "class").select("node", "component_id")
-    return known.join(found, "node", "left").select(
+    found = classes.join(smallest.hint("merge"), "class").select("node", "component_id")
+    return known.join(found.hint("merge"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
