@@ -5,8 +5,10 @@ import re
 from datetime import datetime
 
 from starmart import jobs
+from starmart.config import FLOOR_MARK
 from starmart.operators.incremental import changed_since, latest_per_key
 from starmart.plans import kpis
+from starmart.plans.extract import changed_line_pairs
 from starmart.plans.load import warehouse_tables
 from starmart.sources.tables import read_sources
 
@@ -48,3 +50,9 @@ def test_product_reports_sum_before_they_join(spark, data_dir):
         plan = _plan(kpis.report(star, name))
         join = next(line for line in plan.split("\n") if "Join" in line)
         assert "partial_sum" in plan[plan.index(join):]
+
+
+def test_order_lines_are_shuffled_once_to_find_repeats_and_headers(spark, data_dir):
+    pairs = changed_line_pairs(read_sources(spark, os.path.join(data_dir, "sf0.001")), FLOOR_MARK)
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(pairs))
+    assert dealt and all("," not in keys for keys in dealt)
