@@ -8,7 +8,7 @@ from starmart import jobs
 from starmart.config import FLOOR_MARK
 from starmart.operators.incremental import changed_since, latest_per_key
 from starmart.plans import kpis
-from starmart.plans.extract import changed_line_pairs
+from starmart.plans.extract import changed_line_pairs, latest_of_lines, latest_of_orders
 from starmart.plans.load import warehouse_tables
 from starmart.sources.tables import read_sources
 
@@ -56,3 +56,19 @@ def test_order_lines_are_shuffled_once_to_find_repeats_and_headers(spark, data_d
     pairs = changed_line_pairs(read_sources(spark, os.path.join(data_dir, "sf0.001")), FLOOR_MARK)
     dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(pairs))
     assert dealt and all("," not in keys for keys in dealt)
+
+
+def test_latest_lines_are_found_where_their_headers_were_joined(spark, data_dir):
+    pairs = changed_line_pairs(read_sources(spark, os.path.join(data_dir, "sf0.001")), FLOOR_MARK)
+    plan = _plan(latest_of_orders(pairs))
+    assert not re.search(r"hashpartitioning\(line_id|hashpartitioning\(order_id#\d+L, line_id", plan)
+
+
+def test_a_line_that_moved_to_another_order_counts_once(spark):
+    day = [datetime(2013, 1, x) for x in range(1, 5)]
+    pairs = spark.createDataFrame(
+        [(1, 10, day[0], day[0], 5), (1, 10, day[1], day[0], 6), (1, 11, day[2], day[0], 7), (2, 10, None, day[3], 8), (2, 10, day[0], day[0], 9)],
+        "line_id long, order_id long, line_modified_at timestamp_ntz, header_modified_at timestamp_ntz, quantity int")
+    found = latest_of_orders(pairs)
+    assert {(x.line_id, x.order_id, x.quantity, x.extracted_rows) for x in found.collect()} == {(1, 10, 6, 2), (1, 11, 7, 1), (2, 10, 9, 2)}
+    assert {(x.line_id, x.order_id, x.quantity) for x in latest_of_lines(found).collect()} == {(1, 11, 7), (2, 10, 9)}
