@@ -1,10 +1,12 @@
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_keys, split_unresolved
+from starmart.operators.keys import assign_keys, number_stored, split_unresolved
 from starmart.operators.merge import change_counts, scd2_merge, upsert
 from starmart.schemas import empty
+from starmart.session import setting
 
 
 def _ts(df, *cols):
@@ -66,3 +68,25 @@ def test_rejects_take_the_first_missing_key(spark):
                                                ("customer_sk", "customer")])
     assert [r["line_id"] for r in accepted.collect()] == [4]
     assert {r["line_id"]: r["reason"] for r in rejected.collect()} == {1: "date", 2: "product", 3: "customer"}
+
+
+def test_stored_rows_are_numbered_where_they_lie(spark, scratch):
+    spark.range(0, 90, 1, 3).toDF("line_id").write.parquet(f"{scratch}/lines")
+    lines = number_stored(spark.read.parquet(f"{scratch}/lines"), "sale_sk", 10)
+    found = {r["line_id"]: r["sale_sk"] for r in lines.collect()}
+    assert sorted(found.values()) == list(range(11, 101))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        assert {r["line_id"]: r["sale_sk"] for r in lines.where("line_id > 50").collect()} == {k: v for k, v in found.items() if k > 50}
+    target = spark.createDataFrame([(1, 5, 7)], "sale_sk long, line_id long, quantity int")
+    merged = upsert(target, lines.withColumn("quantity", F.lit(1)), "line_id", "sale_sk", ["quantity"], start_after=10)
+    assert {r["line_id"]: r["sale_sk"] for r in merged.collect()} == found | {5: 1}
+    assert "rangepartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_setting_is_put_back(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), setting(spark, name, 100):
+        assert spark.conf.get(name).startswith("100")
+        raise ValueError
+    assert spark.conf.get(name) == before
