@@ -90,3 +90,11 @@ def test_a_setting_is_put_back(spark):
         assert spark.conf.get(name).startswith("100")
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_rows_known_to_be_stored_are_not_looked_up_again(spark):
+    target = spark.createDataFrame([(1, 5, 7), (2, 6, 8)], "sale_sk long, line_id long, quantity int")
+    batch = spark.createDataFrame([(9, 5, 1, True), (10, 7, 2, False)], "sale_sk long, line_id long, quantity int, held boolean")
+    merged = upsert(target, batch, "line_id", "sale_sk", ["quantity"], start_after=8, known=F.col("held"))
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 5, 1, "updated"), (2, 6, 8, "kept"), (10, 7, 2, "new")]
+    assert "LeftAnti" not in merged._jdf.queryExecution().optimizedPlan().toString()
